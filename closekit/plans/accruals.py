@@ -157,13 +157,18 @@ def _detail_projection(rows: DataFrame) -> DataFrame:
     )
 
 
+def accrual_detail_from_rows(rows: DataFrame) -> DataFrame:
+    """The accrual detail report over given qualifying rows."""
+    return distinct_rows(_detail_projection(rows))
+
+
 def accrual_detail(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> DataFrame:
     """The month-end accrual detail report for the close period.
 
     One row per distinct tuple of the fifteen report columns; text is
     right-trimmed with its case kept.
     """
-    return distinct_rows(_detail_projection(accrual_rows(src, cfg, close_only=True)))
+    return accrual_detail_from_rows(accrual_rows(src, cfg, close_only=True))
 
 
 def accrual_detail_by_period(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> DataFrame:
@@ -193,7 +198,12 @@ def accrual_amounts(src: CloseSources, cfg: CloseConfig = CloseConfig(), close_o
     Equal amounts of different certificates merge into one row; no
     certificate id is kept.
     """
-    return distinct_rows(_amount_projection(accrual_rows(src, cfg, close_only=close_only)))
+    return accrual_amounts_from_rows(accrual_rows(src, cfg, close_only=close_only))
+
+
+def accrual_amounts_from_rows(rows: DataFrame) -> DataFrame:
+    """The distinct accrual amounts of given qualifying rows."""
+    return distinct_rows(_amount_projection(rows))
 
 
 def close_ledger(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> DataFrame:
@@ -209,7 +219,12 @@ def ledger_accruals(src: CloseSources, cfg: CloseConfig = CloseConfig(), positio
     at ``position`` (the project code), NULLs first.
     """
     amounts = accrual_amounts(src, cfg, close_only=True)
-    return order_by_position(join_ledger_accruals(close_ledger(src, cfg), amounts), position)
+    return order_by_position(join_close_ledger(src, cfg, amounts), position)
+
+
+def join_close_ledger(src: CloseSources, cfg: CloseConfig, amounts: DataFrame) -> DataFrame:
+    """Close-period ledger rows paired with matching rows of ``amounts``."""
+    return join_ledger_accruals(close_ledger(src, cfg), amounts)
 
 
 def ledger_accruals_all_periods(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> DataFrame:

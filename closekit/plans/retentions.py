@@ -66,7 +66,8 @@ def retention_certificates(src: CloseSources, cfg: CloseConfig = CloseConfig(),
     )
 
 
-def _retention_projection(rows: DataFrame, *extra) -> DataFrame:
+def retention_projection(rows: DataFrame, *extra) -> DataFrame:
+    """The twelve open-retention columns of joined rows, after any ``extra`` columns."""
     return rows.select(
         *extra,
         "legal_name",
@@ -87,7 +88,7 @@ def _retention_projection(rows: DataFrame, *extra) -> DataFrame:
 def open_retentions(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> DataFrame:
     """Open retentions once per creation period of a qualifying certificate up to the cutoff."""
     pairs = retention_certificates(src, cfg).select("subcontract_id", "period")
-    return distinct_rows(_retention_projection(open_subcontracts(src, cfg).join(pairs, "subcontract_id")))
+    return distinct_rows(retention_projection(open_subcontracts(src, cfg).join(pairs, "subcontract_id")))
 
 
 def open_retentions_by_cutoff(src: CloseSources, cfg: CloseConfig = CloseConfig(), cutoffs=None) -> DataFrame:
@@ -111,7 +112,7 @@ def open_retentions_by_cutoff(src: CloseSources, cfg: CloseConfig = CloseConfig(
         F.explode(F.filter(series, lambda c: c >= F.col("first_created_on"))).alias("cutoff"),
     )
     rows = open_subcontracts(src, cfg).join(expanded, "subcontract_id")
-    return distinct_rows(_retention_projection(rows, "cutoff"))
+    return distinct_rows(retention_projection(rows, "cutoff"))
 
 
 def ledger_retentions(src: CloseSources, cfg: CloseConfig = CloseConfig(), retentions: DataFrame | None = None) -> DataFrame:
