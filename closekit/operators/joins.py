@@ -2,11 +2,13 @@
 
 All are equi-joins. Text keys are joined in their ``key`` form. Joins that
 only test existence are written as semi joins, so that repeated rows on the
-looked-up side never multiply the result. Fixed-size dimensions arrive
-already marked for broadcast by ``CloseSources.dimension``; joins against
-tables that grow with the data are left to the planner and adaptive query
-execution, which pick broadcast or shuffle from the measured sizes and split
-skewed partitions.
+looked-up side never multiply the result. No join carries a broadcast hint:
+Spark's planner broadcasts a side only when its size estimate is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive query execution
+re-decides from the sizes measured at run time, falling back to a shuffle
+join and splitting skewed partitions. The fixed-size lookups (statuses,
+legal entities, units, projects) are broadcast that way; the tables that
+grow with the data are shuffled once they outgrow the threshold.
 """
 
 from __future__ import annotations
@@ -109,10 +111,6 @@ def subcontract_status_roles(certs: DataFrame, subcontracts: DataFrame, statuses
     )
 
 
-def _ledger_keys(ledger: DataFrame, period_column: str) -> list:
-    return [key(ledger["company_id"]), key(ledger["project_code"]), ledger[period_column]]
-
-
 def join_ledger_accruals(ledger: DataFrame, amounts: DataFrame) -> DataFrame:
     """Ledger rows with each matching accrual amount of their posting period.
 

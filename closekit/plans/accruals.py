@@ -113,7 +113,7 @@ def accrual_rows(src: CloseSources, cfg: CloseConfig = CloseConfig(), close_only
         certs = certs.where(F.lit(False))
     else:
         certs = certs.where(in_periods("created_at", *window))
-    certs = certs.join(status_ids(src.dimension("statuses"), cfg.accrual_statuses), "status_id")
+    certs = certs.join(status_ids(src.statuses, cfg.accrual_statuses), "status_id")
     certs = certs.join(invoiced_with_ap(src, cfg), "invoice_id").where(
         period_key("created_at") != period_key("issued_at")
     )

@@ -46,13 +46,13 @@ def subcontract_context(
     subs = (subcontracts if subcontracts is not None else src.subcontracts).select(
         *[F.col(c).alias(alias) for c, alias in _SUBCONTRACT_COLUMNS.items()]
     )
-    entities = src.dimension("legal_entities")
+    entities = src.legal_entities
     if legal_name is not None:
         entities = entities.where(key("legal_name") == F.lit(legal_name.rstrip(" ").lower()))
-    projects = src.dimension("projects").select("project_code", "project_name", "company_id", "project_status")
+    projects = src.projects.select("project_code", "project_name", "company_id", "project_status")
     if companies is not None:
         projects = filter_companies(projects, companies)
     if project_status is not None:
         projects = projects.where(F.col("project_status") == F.lit(project_status))
-    with_units = join_subcontracts(subs, entities.select("tax_id", "legal_name"), src.dimension("purchasing_units"))
+    with_units = join_subcontracts(subs, entities.select("tax_id", "legal_name"), src.purchasing_units)
     return join_vendor(join_projects(with_units, projects), src.consolidated_subcontracts)

@@ -30,7 +30,7 @@ def uninvoiced_certificates(src: CloseSources, cfg: CloseConfig = DEFAULT) -> Da
     certs = (
         src.payment_certificates.select("cert_id", "subcontract_id", "invoice_id", "status_id", "created_at", "amount", "fx_rate")
         .where(in_periods("created_at", cfg.first_period, cfg.last_period))
-        .join(status_ids(src.dimension("statuses"), cfg.accrual_statuses).select("status_id"), "status_id")
+        .join(status_ids(src.statuses, cfg.accrual_statuses).select("status_id"), "status_id")
     )
     missing = certs.join(src.invoices.select("invoice_id"), "invoice_id", "left_anti")
     return missing.select(

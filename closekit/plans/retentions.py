@@ -47,7 +47,7 @@ def open_subcontracts(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> Da
     """Subcontract context of the close companies, with open balance and status description."""
     subs = filter_open_balance(src.subcontracts)
     context = subcontract_context(src, cfg.companies, subcontracts=subs)
-    descriptions = src.dimension("statuses").select(
+    descriptions = src.statuses.select(
         F.col("status_id").alias("subcontract_status_id"), "status_description"
     )
     return context.join(descriptions, "subcontract_status_id")
@@ -59,7 +59,7 @@ def retention_certificates(src: CloseSources, cfg: CloseConfig = CloseConfig(),
     certs = (
         src.payment_certificates.select("subcontract_id", "status_id", "created_at")
         .where(on_or_before("created_at", cutoff))
-        .join(status_ids(src.dimension("statuses"), cfg.retention_statuses).select("status_id"), "status_id")
+        .join(status_ids(src.statuses, cfg.retention_statuses).select("status_id"), "status_id")
     )
     return certs.groupBy("subcontract_id", period_key("created_at").alias("period")).agg(
         F.min(calendar_date("created_at")).alias("first_created_on")

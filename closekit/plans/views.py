@@ -130,7 +130,7 @@ def projects_of_companies(src: CloseSources, cfg: CloseConfig = DEFAULT) -> Data
 def certificates_in_statuses(src: CloseSources, cfg: CloseConfig = DEFAULT) -> DataFrame:
     """Certificates whose current status is an accrual status."""
     certs = src.payment_certificates.select("cert_id", "status_id")
-    return filter_statuses(certs, src.dimension("statuses"), cfg.accrual_statuses).select(
+    return filter_statuses(certs, src.statuses, cfg.accrual_statuses).select(
         "cert_id", "status_id", "status_label"
     )
 
@@ -217,7 +217,7 @@ def invoices_with_ap_match(src: CloseSources) -> DataFrame:
 def certificate_status_labels(src: CloseSources) -> DataFrame:
     """Every certificate with the label of its current status."""
     certs = src.payment_certificates.select("cert_id", "status_id")
-    return join_certificate_status(certs, src.dimension("statuses")).select("cert_id", "status_id", "status_label")
+    return join_certificate_status(certs, src.statuses).select("cert_id", "status_id", "status_label")
 
 
 def subcontract_lookup(src: CloseSources) -> DataFrame:
@@ -229,7 +229,7 @@ def subcontract_lookup(src: CloseSources) -> DataFrame:
 
 def unit_projects(src: CloseSources) -> DataFrame:
     """Purchasing units with the project whose code they carry."""
-    return project_units(src.dimension("purchasing_units"), src.dimension("projects")).select(
+    return project_units(src.purchasing_units, src.projects).select(
         "unit_id", "project_code", "project_name", "company_id"
     )
 
@@ -248,7 +248,7 @@ def certificates_in_history(src: CloseSources) -> DataFrame:
 def certificate_status_roles(src: CloseSources) -> DataFrame:
     """Each certificate with its own status label and its subcontract's status description."""
     return subcontract_status_roles(
-        src.payment_certificates, src.subcontracts, src.dimension("statuses")
+        src.payment_certificates, src.subcontracts, src.statuses
     ).select("cert_id", "subcontract_id", "cert_status_label", "subcontract_status_description")
 
 

@@ -125,10 +125,6 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Inputs whose size does not grow with the data: one fixed set per business.
-# They may be broadcast once a bounded count confirms they are small.
-DIMENSIONS: tuple[str, ...] = ("statuses", "legal_entities", "purchasing_units", "projects")
-
 # The three provision amount columns appended to the ledger, in order.
 PROVISION_COLUMNS: tuple[str, ...] = ("cost_provision", "certificate_provision", "retention_provision")
 PROVISION_TYPE = T.DecimalType(25, 0)

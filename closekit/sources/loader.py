@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closekit.schemas import DIMENSIONS, SCHEMAS, TABLES
-
-# A dimension is broadcast only when a bounded count proves it has at most
-# this many rows; beyond it the join falls back to a shuffle.
-MAX_BROADCAST_ROWS = 200_000
+from closekit.schemas import SCHEMAS, TABLES
 
 _INTEGRAL_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
 
+# File schemas already read and checked, by path: later reads of the same
+# path pass the schema to the reader instead of inferring it from the files.
+_FILE_SCHEMAS: dict[str, T.StructType] = {}
+
 
 class SchemaMismatch(ValueError):
     """A source lacks a declared column, or holds it in an unreadable type."""
@@ -53,6 +52,8 @@ def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> Dat
     Names are matched without regard to case.
     """
     schema = schema or SCHEMAS[name]
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     found = {f.name.lower(): f for f in df.schema.fields}
     columns = []
     for field in schema.fields:
@@ -76,6 +77,16 @@ def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet dataset, its schema inferred from the files on the first read only."""
+    schema = _FILE_SCHEMAS.get(path)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _FILE_SCHEMAS[path] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, source, name: str) -> DataFrame:
     """Read one input and conform it to its declared schema.
 
@@ -86,10 +97,8 @@ def read_table(spark: SparkSession, source, name: str) -> DataFrame:
         df = source
     elif isinstance(source, str) and source.startswith("table:"):
         df = spark.table(source[len("table:"):])
-    elif isinstance(source, str) and source.endswith(".parquet"):
-        df = spark.read.parquet(source)
     elif isinstance(source, str):
-        df = spark.read.parquet(table_path(source, name))
+        df = read_parquet(spark, source if source.endswith(".parquet") else table_path(source, name))
     else:
         raise TypeError(f"{name}: cannot read a source of type {type(source).__name__}")
     return conform(df, name)
@@ -98,15 +107,13 @@ def read_table(spark: SparkSession, source, name: str) -> DataFrame:
 class CloseSources:
     """The twelve close inputs, read lazily against their declared schemas."""
 
-    def __init__(self, spark: SparkSession, locations, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
+    def __init__(self, spark: SparkSession, locations):
         self.spark = spark
-        self.max_broadcast_rows = max_broadcast_rows
         if isinstance(locations, Mapping):
             self._locations = dict(locations)
         else:
             self._locations = {name: locations for name in TABLES}
         self._frames: dict[str, DataFrame] = {}
-        self._small: dict[str, bool] | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -129,37 +136,11 @@ class CloseSources:
             if name not in SCHEMAS:
                 raise KeyError(name)
             locations[name] = df
-        out = CloseSources(self.spark, locations, self.max_broadcast_rows)
+        out = CloseSources(self.spark, locations)
         out._frames = {k: v for k, v in self._frames.items() if k not in frames}
         return out
 
-    def _dimension_sizes(self) -> dict[str, bool]:
-        """Which dimensions hold at most ``max_broadcast_rows`` rows.
-
-        One small job counts every dimension, each scan stopping after the
-        bound plus one rows, so the check costs the same at any data size.
-        """
-        if self._small is None:
-            names = [n for n in DIMENSIONS if n in self._locations or n in self._frames]
-            parts = [
-                self[n].limit(self.max_broadcast_rows + 1).select(F.lit(n).alias("table_name"))
-                for n in names
-            ]
-            counts = {n: 0 for n in names}
-            if parts:
-                for row in reduce(DataFrame.unionByName, parts).groupBy("table_name").count().collect():
-                    counts[row["table_name"]] = row["count"]
-            self._small = {n: counts[n] <= self.max_broadcast_rows for n in names}
-        return self._small
-
-    def dimension(self, name: str) -> DataFrame:
-        """A fixed-size input, marked for broadcast when its size is proven small."""
-        df = self[name]
-        if name in DIMENSIONS and self._dimension_sizes().get(name, False):
-            return F.broadcast(df)
-        return df
-
 
-def load_sources(spark: SparkSession, locations, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> CloseSources:
+def load_sources(spark: SparkSession, locations) -> CloseSources:
     """The close inputs from a folder of Parquet datasets or a per-table mapping."""
-    return CloseSources(spark, locations, max_broadcast_rows)
+    return CloseSources(spark, locations)

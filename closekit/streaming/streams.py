@@ -67,7 +67,7 @@ def open_retentions_stream_frame(src: CloseSources, certificates: DataFrame, cfg
     certs = (
         certificates.select("subcontract_id", "status_id", "created_at")
         .where(on_or_before("created_at", cfg.retention_cutoff))
-        .join(status_ids(src.dimension("statuses"), cfg.retention_statuses).select("status_id"), "status_id")
+        .join(status_ids(src.statuses, cfg.retention_statuses).select("status_id"), "status_id")
         .select("subcontract_id", period_key("created_at").alias("period"))
     )
     rows = certs.join(open_subcontracts(src, cfg), "subcontract_id")
