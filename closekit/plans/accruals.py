@@ -8,9 +8,10 @@ Plan shape. The certificates are cut first (VAT flag, a creation-time range
 that reaches the Parquet scan, and the listed statuses through a broadcast
 of the status dimension). They then meet their invoice, which must have a
 type-D payables document with its folio (a semi join), their subcontract
-context, their status history (a semi join) and finally their cost-center
-allocations, which are reduced to distinct (certificate, cost center) pairs
-on the map side before the shuffle. The amounts are not split by
+context, and finally their status history (the current status must appear
+in it) and their cost-center allocations, reduced to distinct (certificate,
+cost center) pairs; these last two joins share one partitioning by
+certificate. The amounts are not split by
 allocation: a certificate's full amount repeats for each cost center.
 """
 
@@ -37,7 +38,6 @@ from closekit.operators import (
     exclude_cost_centers,
     filter_ap_type,
     join_ledger_accruals,
-    match_status_history,
     order_by_position,
     status_ids,
 )
@@ -88,6 +88,11 @@ def invoiced_with_ap(src: CloseSources, cfg: CloseConfig) -> DataFrame:
     return matched.select("invoice_id", "issued_at")
 
 
+def recorded_statuses(history: DataFrame) -> DataFrame:
+    """Each certificate's set of statuses present in its history."""
+    return history.groupBy("cert_id").agg(F.collect_set("status_id").alias("statuses"))
+
+
 def accrual_rows(src: CloseSources, cfg: CloseConfig = CloseConfig(), close_only: bool = False) -> DataFrame:
     """Qualifying accrual rows: one per certificate and cost center.
 
@@ -128,13 +133,24 @@ def accrual_rows(src: CloseSources, cfg: CloseConfig = CloseConfig(), close_only
         "vendor_tax_id",
         "vat_withholding_flag",
     )
-    certs = match_status_history(certs.join(context, "subcontract_id"), src.status_history)
+    certs = certs.join(context, "subcontract_id")
+    # History and allocations are both keyed by certificate, and so is every
+    # step after this point: the history is reduced to each certificate's set
+    # of recorded statuses (at most the few statuses there are) and the
+    # allocations, partitioned by cert_id first, to distinct cost centers.
+    # The two joins and the certificate side then share one hash
+    # partitioning, and each table crosses the network once.
+    history = recorded_statuses(src.status_history)
     cost_centers = (
         exclude_cost_centers(src.line_allocations, cfg.excluded_cost_centers)
         .select("cert_id", trimmed("cost_center").alias("cost_center"))
+        .repartition("cert_id")
         .distinct()
     )
-    return certs.join(cost_centers, "cert_id")
+    with_history = (
+        certs.join(history, "cert_id").where(F.array_contains("statuses", F.col("status_id"))).drop("statuses")
+    )
+    return with_history.join(cost_centers, "cert_id")
 
 
 def _detail_projection(rows: DataFrame) -> DataFrame:
