@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from closekit.config import CloseConfig
 from closekit.functions import local_amount, period_key
-from closekit.operators import distinct_rows, order_by_position
+from closekit.operators import distinct_rows
 from closekit.plans import accruals, retentions
 from closekit.sources import CloseSources, staged, write_table
 
@@ -41,8 +41,9 @@ def monthly_close_run(src: CloseSources, output_root: str, cfg: CloseConfig = DE
     a rerun for the same period replaces that period's partition only. The
     close-period accrual rows are computed once and held for both accrual
     reports, and the open retentions likewise for the ledger join; both are
-    released when the run ends, also on failure. Returns one row per report
-    with the rows stored for the period.
+    released when the run ends, also on failure. The ledger accruals are
+    stored unsorted: a table has no row order, and readers sort as they
+    need. Returns one row per report with the rows stored for the period.
     """
     spark = src.spark
     period = F.lit(cfg.close_period).alias("close_period")
@@ -50,7 +51,7 @@ def monthly_close_run(src: CloseSources, output_root: str, cfg: CloseConfig = DE
     with staged(accruals.accrual_rows(src, cfg, close_only=True)) as rows:
         detail = accruals.accrual_detail_from_rows(rows)
         amounts = accruals.accrual_amounts_from_rows(rows)
-        ledger = order_by_position(accruals.join_close_ledger(src, cfg, amounts))
+        ledger = accruals.join_close_ledger(src, cfg, amounts)
         with staged(retentions.open_retentions(src, cfg)) as open_now:
             ledger_ret = retentions.ledger_retentions(src, cfg, retentions=open_now)
             for name, df in (("accrual_detail", detail), ("ledger_accruals", ledger), ("ledger_retentions", ledger_ret)):

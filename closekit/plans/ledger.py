@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from closekit.config import CloseConfig
 from closekit.functions import key, local_amount, period_key, trimmed
 from closekit.operators import exclude_cost_centers
-from closekit.plans.accruals import accrual_amounts, accrual_rows, close_ledger
+from closekit.plans.accruals import accrual_amounts_from_rows, accrual_rows, close_ledger
 from closekit.plans.retentions import open_retentions
 from closekit.schemas import PROVISION_COLUMNS, PROVISION_TYPE, TOTAL_TYPE
 from closekit.sources import CloseSources
@@ -68,9 +68,13 @@ def cost_provisions(src: CloseSources, cfg: CloseConfig = DEFAULT, close_only: b
     for every distinct allocation row of a kept cost center, so the full
     amount is spread over the cost centers instead of repeated for each.
     """
+    return cost_provisions_from_rows(src, cfg, accrual_rows(src, cfg, close_only=close_only))
+
+
+def cost_provisions_from_rows(src: CloseSources, cfg: CloseConfig, rows: DataFrame) -> DataFrame:
+    """Cost provisions of given qualifying accrual rows."""
     certs = (
-        accrual_rows(src, cfg, close_only=close_only)
-        .select(
+        rows.select(
             "cert_id",
             trimmed("company_id").alias("company_id"),
             trimmed("project_code").alias("project_code"),
@@ -81,6 +85,7 @@ def cost_provisions(src: CloseSources, cfg: CloseConfig = DEFAULT, close_only: b
     )
     shares = (
         exclude_cost_centers(src.line_allocations, cfg.excluded_cost_centers)
+        .repartition("cert_id")
         .distinct()
         .groupBy("cert_id", trimmed("cost_center").alias("cost_item"))
         .agg(F.sum("share_pct").alias("share_pct"))
@@ -102,22 +107,25 @@ def fill_ledger_provisions(src: CloseSources, cfg: CloseConfig = DEFAULT) -> Dat
 
     Every figure is first totalled per ledger key in key form, so a ledger
     row meets at most one figure per column and no row is multiplied; rows
-    without a figure keep NULL in that column.
+    without a figure keep NULL in that column. The certificate and cost
+    figures come from the same close-period accrual rows, which Spark
+    computes once and reuses (identical exchanges are shared).
     """
     ledger = close_ledger(src, cfg)
     _check_new(ledger.columns)
+    rows = accrual_rows(src, cfg, close_only=True)
 
     def whole(c: str) -> Column:
         return F.round(F.sum(c), 0).cast(PROVISION_TYPE)
 
     cert = (
-        accrual_amounts(src, cfg, close_only=True)
+        accrual_amounts_from_rows(rows)
         .groupBy(key("company_id").alias("_c"), key("project_code").alias("_p"), key("cost_center").alias("_i"),
                  F.col("created_period").alias("posting_period"))
         .agg(whole("amount_local").alias("certificate_provision"))
     )
     cost = (
-        cost_provisions(src, cfg, close_only=True)
+        cost_provisions_from_rows(src, cfg, rows)
         .groupBy(key("company_id").alias("_c"), key("project_code").alias("_p"), key("cost_item").alias("_i"),
                  F.col("period").alias("posting_period"))
         .agg(whole("cost_provision").alias("cost_provision"))
