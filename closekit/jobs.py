@@ -92,6 +92,16 @@ def open_retentions_by_cutoff(spark: SparkSession, source_dir: str) -> DataFrame
     return retentions.open_retentions_by_cutoff(_src(spark, source_dir), DEFAULT)
 
 
+def accrual_reversals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accruals of earlier closes reversed by the December 2019 close."""
+    return accruals.accrual_reversals(_src(spark, source_dir), DEFAULT)
+
+
+def accruals_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accrued certificates and amount per company, vendor and creation period."""
+    return accruals.accruals_by_vendor(_src(spark, source_dir), DEFAULT)
+
+
 def accruals_without_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Close-period accrual amounts no ledger row can take."""
     return accruals.accruals_without_ledger(_src(spark, source_dir), DEFAULT)

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closekit.config import CloseConfig
+from closekit.config import CloseConfig, period_start
 from closekit.functions import (
     calendar_date,
     in_periods,
@@ -42,6 +42,7 @@ from closekit.operators import (
     status_ids,
 )
 from closekit.plans.context import subcontract_context
+from closekit.schemas import TOTAL_TYPE
 from closekit.sources import CloseSources
 
 ACCRUAL_DETAIL_COLUMNS = (
@@ -264,3 +265,38 @@ def accruals_without_ledger(src: CloseSources, cfg: CloseConfig = CloseConfig())
         amounts["created_period"] == ledger["_l_period"],
     ]
     return amounts.join(ledger, cond, "left_anti")
+
+
+def accrual_reversals(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> DataFrame:
+    """Accruals of earlier closes whose invoice carries the close month.
+
+    A certificate accrued at the close of its creation month is reversed at
+    the close of the month its invoice carries. These are the accrual detail
+    rows of the period range with an earlier creation period and the close
+    period as invoice period; ``close_period`` is the close that reverses
+    them. Both conditions are timestamp ranges, pushed into the certificate
+    and invoice scans.
+    """
+    start = F.lit(period_start(cfg.close_period)).cast("timestamp_ntz")
+    rows = accrual_rows(src, cfg).where(in_periods("issued_at", cfg.close_period, cfg.close_period) & (F.col("created_at") < start))
+    return accrual_detail_from_rows(rows).select(F.lit(cfg.close_period).alias("close_period"), *ACCRUAL_DETAIL_COLUMNS)
+
+
+def accruals_by_vendor(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> DataFrame:
+    """Accrued certificates and amount per company, vendor and creation period.
+
+    Each certificate counts once, whatever its number of cost centers, with
+    its full local amount; the follow-up list for vendors whose invoices
+    lag their certified work.
+    """
+    certs = accrual_rows(src, cfg).select(
+        "cert_id",
+        trimmed("company_id").alias("company_id"),
+        trimmed("vendor_tax_id").alias("vendor_tax_id"),
+        trimmed("vendor_name").alias("vendor_name"),
+        period_key("created_at").alias("created_period"),
+        local_amount("amount", "fx_rate").alias("amount_local"),
+    ).distinct()
+    return certs.groupBy("company_id", "vendor_tax_id", "vendor_name", "created_period").agg(
+        F.count(F.lit(1)).alias("certificates"), F.sum("amount_local").cast(TOTAL_TYPE).alias("amount_local_total")
+    )

@@ -290,3 +290,18 @@ def test_vat_withholding_label(spark, flag, label):
 
 def test_close_period_outside_range_gives_nothing(spark):
     assert accruals.accrual_detail(sources(spark), CFG.with_(first_period="202001")).count() == 0
+
+
+def test_accrual_is_reversed_at_the_close_of_its_invoice_month(spark):
+    src = sources(spark)
+    assert accruals.accrual_reversals(src, CFG).count() == 0
+    january = rows(accruals.accrual_reversals(src, CFG.with_(close_period="202001")))
+    assert [(r["close_period"], r["created_period"], r["invoice_period"], r["amount_local"]) for r in january] == [
+        ("202001", "201912", "202001", D("200"))
+    ]
+
+
+def test_vendor_totals_count_each_certificate_once(spark):
+    src = sources(spark, line_allocations=[(1, 1, "05150", D("50"), D("50")), (1, 2, "05151", D("50"), D("50"))])
+    got = rows(accruals.accruals_by_vendor(src, CFG))
+    assert [(r["vendor_name"], r["certificates"], r["amount_local_total"]) for r in got] == [("Proveedor Uno", 1, D("200"))]
