@@ -68,13 +68,18 @@ def unmatched_invoices(src: CloseSources, cfg: CloseConfig = DEFAULT) -> DataFra
 
 
 def certificates_missing_history(src: CloseSources) -> DataFrame:
-    """Certificates whose current status never appears in their history."""
-    history = src.status_history
-    counts = history.groupBy("cert_id").agg(F.count(F.lit(1)).alias("history_rows"))
-    missing = src.payment_certificates.select("cert_id", "status_id").join(
-        history.select("cert_id", "status_id"), ["cert_id", "status_id"], "left_anti"
+    """Certificates whose current status never appears in their history.
+
+    One aggregation of the history per certificate gives both its row count
+    and its set of recorded statuses (at most the few statuses there are),
+    so the history is shuffled once and the certificates join it by id.
+    """
+    history = src.status_history.groupBy("cert_id").agg(
+        F.count(F.lit(1)).alias("history_rows"), F.collect_set("status_id").alias("statuses")
     )
-    return missing.join(counts, "cert_id", "left").select(
+    joined = src.payment_certificates.select("cert_id", "status_id").join(history, "cert_id", "left")
+    recorded = F.coalesce(F.array_contains("statuses", F.col("status_id")), F.lit(False))
+    return joined.where(~recorded).select(
         "cert_id", "status_id", F.coalesce(F.col("history_rows"), F.lit(0)).cast("bigint").alias("history_rows")
     )
 
