@@ -233,8 +233,8 @@ def test_repeated_ledger_rows_repeat(spark):
 def test_ledger_retentions_write_to_parquet(spark, scratch):
     df = retentions.ledger_retentions(sources(spark), CFG)
     assert len(set(df.columns)) == len(df.columns)
-    df.write.parquet(f"{scratch}/r5")
-    assert spark.read.parquet(f"{scratch}/r5").count() == 1
+    df.write.parquet(f"{scratch}/ledger_retentions")
+    assert spark.read.parquet(f"{scratch}/ledger_retentions").count() == 1
 
 
 def test_padded_company_and_lower_case_project_code_still_link(spark):

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from closekit import jobs
-from tests.oracle import duckdb_rows, same_rows, sql_names, sql_text
+from tests.sql_check import duckdb_rows, same_rows, sql_names, sql_text
 
 # Two scales, and the small copy of the tables with NULLs, repeated rows and
 # repeated keys, when it sits beside them.

@@ -11,7 +11,7 @@ from closekit.config import CloseConfig
 from closekit.plans import accruals, close_run, retentions
 from closekit.sources import load_sources
 from tests.linked import TS, certificate, sources
-from tests.oracle import as_bag
+from tests.sql_check import as_bag
 
 CFG = CloseConfig()
 

@@ -20,7 +20,7 @@ from closekit.streaming import (
     read_stream,
     run_stream,
 )
-from tests.oracle import as_bag
+from tests.sql_check import as_bag
 
 CFG = CloseConfig()
 
