@@ -22,7 +22,7 @@ from closekit.config import CloseConfig
 from closekit.functions import local_amount, period_key
 from closekit.operators import distinct_rows
 from closekit.plans import accruals, retentions
-from closekit.sources import CloseSources, staged, write_table
+from closekit.sources import CloseSources, staged, work_dir, write_table
 
 DEFAULT = CloseConfig()
 
@@ -135,8 +135,7 @@ def incremental_accrual_refresh(
     restart of a run rewrites the same periods with the same rows.
     """
     spark = src.spark
-    support_path = os.path.join(table_root, "support")
-    amounts_path = os.path.join(table_root, "amounts")
+    work_dir(spark)
     done, last = _progress(spark, table_root)
     changed = F.lit(True)
     if done and last is not None:
@@ -146,6 +145,14 @@ def incremental_accrual_refresh(
     changed_certs = src.payment_certificates.where(changed)
     schema = _support_schema()
     fresh = _support_rows(src, cfg, changed_certs).select(*schema.fieldNames())
+    with staged(fresh) as fresh_rows:
+        return _merge_support(spark, table_root, schema, done, changed_certs, fresh_rows, bound)
+
+
+def _merge_support(spark, table_root, schema, done, changed_certs, fresh, bound):
+    """Rewrite the touched periods of the support and amounts tables, then the bound."""
+    support_path = os.path.join(table_root, "support")
+    amounts_path = os.path.join(table_root, "amounts")
     if done:
         old = _read_partitioned(spark, support_path, schema).where(F.col("live"))
     else:
