@@ -42,11 +42,14 @@ def _check_new(columns) -> None:
         raise ColumnExists(f"the ledger already has {', '.join(clashes)}")
 
 
-def extend_ledger(ledger: DataFrame) -> DataFrame:
+def extend_ledger(ledger: DataFrame | str, spark: SparkSession | None = None) -> DataFrame:
     """The ledger with the three provision columns appended, NULL in every row.
 
-    Fails, changing nothing, if any of them exists already.
+    Given a stored table's name instead of rows, the columns are added to
+    the table itself. Fails, changing nothing, if any of them exists already.
     """
+    if isinstance(ledger, str):
+        return extend_ledger_table(spark or SparkSession.active(), ledger)
     _check_new(ledger.columns)
     return ledger.withColumns({c: F.lit(None).cast(PROVISION_TYPE) for c in PROVISION_COLUMNS})
 

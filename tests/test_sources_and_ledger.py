@@ -79,9 +79,10 @@ def test_extend_ledger_table_alters_the_stored_table(spark, scratch):
     sources(spark).provision_ledger.write.parquet(os.path.join(scratch, "ledger"))
     spark.sql(f"CREATE TABLE ledger_under_test USING parquet LOCATION '{scratch}/ledger'")
     try:
-        table = ledger.extend_ledger_table(spark, "ledger_under_test")
+        table = ledger.extend_ledger("ledger_under_test", spark)
         assert table.columns[-3:] == list(PROVISION_COLUMNS)
         assert spark.table("ledger_under_test").count() == 1
+        assert spark.table("ledger_under_test").where(F.col("retention_provision").isNull()).count() == 1
         with pytest.raises(ledger.ColumnExists):
             ledger.extend_ledger_table(spark, "ledger_under_test")
     finally:
