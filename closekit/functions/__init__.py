@@ -13,6 +13,7 @@ from closekit.functions.columns import (
     period_key_from_parts,
     retention_balance,
     text_calendar_date,
+    timestamp_literal,
     trimmed,
     vat_withholding_label,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "period_key_from_parts",
     "retention_balance",
     "text_calendar_date",
+    "timestamp_literal",
     "trimmed",
     "vat_withholding_label",
 ]

@@ -87,14 +87,23 @@ def retention_balance(withheld: Column | str, returned: Column | str, rate: Colu
     return (local_amount(withheld, rate) - local_amount(returned, rate)).cast(BALANCE_TYPE)
 
 
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def in_periods(ts: Column | str, first: str, last: str) -> Column:
     """``first <= period_key(ts) <= last``, written as a timestamp range.
 
     A range on the raw column reaches the Parquet scan as pushed filters and
     row-group statistics; a formatted period would not.
     """
-    lower = F.lit(period_start(first)).cast("timestamp_ntz")
-    upper = F.lit(period_start(next_period(last))).cast("timestamp_ntz")
+    lower = timestamp_literal(period_start(first))
+    upper = timestamp_literal(period_start(next_period(last)))
     c = _col(ts)
     return (c >= lower) & (c < upper)
 
@@ -102,7 +111,7 @@ def in_periods(ts: Column | str, first: str, last: str) -> Column:
 def on_or_before(ts: Column | str, cutoff: dt.date) -> Column:
     """The calendar date of ``ts`` is on or before ``cutoff``; the whole day counts."""
     upper = dt.datetime.combine(cutoff + dt.timedelta(days=1), dt.time())
-    return _col(ts) < F.lit(upper).cast("timestamp_ntz")
+    return _col(ts) < timestamp_literal(upper)
 
 
 def trimmed(c: Column | str) -> Column:

@@ -29,6 +29,7 @@ from closekit.functions import (
     key,
     local_amount,
     period_key,
+    timestamp_literal,
     trimmed,
     vat_withholding_label,
 )
@@ -80,7 +81,7 @@ def invoiced_with_ap(src: CloseSources, cfg: CloseConfig) -> DataFrame:
     invoices = src.invoices.where(F.col("issued_at").isNotNull())
     if cfg.invoiced_from is not None:
         start = dt.datetime.combine(cfg.invoiced_from, dt.time())
-        invoices = invoices.where(F.col("issued_at") >= F.lit(start).cast("timestamp_ntz"))
+        invoices = invoices.where(F.col("issued_at") >= timestamp_literal(start))
     refs = ap_references(filter_ap_type(src.ap_documents, cfg.ap_doc_type))
     if cfg.ap_period is not None:
         refs = refs.where(F.col("posting_period") == F.lit(cfg.ap_period))
@@ -277,7 +278,7 @@ def accrual_reversals(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> Da
     them. Both conditions are timestamp ranges, pushed into the certificate
     and invoice scans.
     """
-    start = F.lit(period_start(cfg.close_period)).cast("timestamp_ntz")
+    start = timestamp_literal(period_start(cfg.close_period))
     rows = accrual_rows(src, cfg).where(in_periods("issued_at", cfg.close_period, cfg.close_period) & (F.col("created_at") < start))
     return accrual_detail_from_rows(rows).select(F.lit(cfg.close_period).alias("close_period"), *ACCRUAL_DETAIL_COLUMNS)
 

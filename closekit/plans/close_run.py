@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closekit.config import CloseConfig
-from closekit.functions import local_amount, period_key
+from closekit.functions import local_amount, period_key, timestamp_literal
 from closekit.operators import distinct_rows
 from closekit.plans import accruals, retentions
 from closekit.sources import CloseSources, staged, work_dir, write_table
@@ -139,9 +139,9 @@ def incremental_accrual_refresh(
     done, last = _progress(spark, table_root)
     changed = F.lit(True)
     if done and last is not None:
-        changed = F.col("updated_at").isNull() | (F.col("updated_at") > F.lit(last).cast("timestamp_ntz"))
+        changed = F.col("updated_at").isNull() | (F.col("updated_at") > timestamp_literal(last))
     if bound is not None:
-        changed = changed & (F.col("updated_at") <= F.lit(bound).cast("timestamp_ntz"))
+        changed = changed & (F.col("updated_at") <= timestamp_literal(bound))
     changed_certs = src.payment_certificates.where(changed)
     schema = _support_schema()
     fresh = _support_rows(src, cfg, changed_certs).select(*schema.fieldNames())

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closekit.config import CloseConfig
-from closekit.functions import in_periods, key, local_amount, period_key
+from closekit.functions import in_periods, key, local_amount, period_key, timestamp_literal
 from closekit.operators import ap_references, status_ids
 from closekit.sources import CloseSources
 
@@ -121,7 +121,7 @@ def late_status_changes(src: CloseSources, cutoff: dt.datetime = DEFAULT_LATE_CU
     ``delay_days`` is the number of whole days between the change and its
     recording.
     """
-    bound = F.lit(cutoff).cast("timestamp_ntz")
+    bound = timestamp_literal(cutoff)
     late = src.status_history.where((F.col("changed_at") < bound) & (F.col("recorded_at") >= bound)).distinct()
     return late.withColumn("delay_days", F.timestamp_diff("DAY", "changed_at", "recorded_at").cast("int"))
 

@@ -305,3 +305,22 @@ def test_vendor_totals_count_each_certificate_once(spark):
     src = sources(spark, line_allocations=[(1, 1, "05150", D("50"), D("50")), (1, 2, "05151", D("50"), D("50"))])
     got = rows(accruals.accruals_by_vendor(src, CFG))
     assert [(r["vendor_name"], r["certificates"], r["amount_local_total"]) for r in got] == [("Proveedor Uno", 1, D("200"))]
+
+
+@pytest.mark.parametrize("zone", ["America/Santiago", "Asia/Tokyo"])
+def test_period_and_cutoff_bounds_ignore_the_session_time_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        cases = [
+            (TS(2020, 1, 31, 23, 59, 59, 999999), 1, 0),
+            (TS(2020, 2, 1), 0, 1),
+            (TS(2020, 2, 29, 23, 59, 59, 999999), 0, 1),
+            (TS(2020, 3, 1), 0, 0),
+        ]
+        for created, retained, in_range in cases:
+            src = sources(spark, payment_certificates=[certificate(created_at=created)])
+            assert retentions.open_retentions(src, CFG).count() == retained, created
+            assert accruals.accrual_amounts(src, CFG).count() == in_range, created
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
