@@ -17,6 +17,7 @@ from closekit.operators.joins import (
     ap_references,
     certificate_allocations,
     invoice_certificate_allocations,
+    join_allocations,
     join_certificate_status,
     join_ledger_accruals,
     join_ledger_retentions,
@@ -47,6 +48,7 @@ __all__ = [
     "filter_vat",
     "group_keys",
     "invoice_certificate_allocations",
+    "join_allocations",
     "join_certificate_status",
     "join_ledger_accruals",
     "join_ledger_retentions",

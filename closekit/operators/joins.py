@@ -19,6 +19,15 @@ from pyspark.sql import functions as F
 from closekit.functions import ap_reference, key
 
 
+def join_allocations(allocations: DataFrame, lines: DataFrame) -> DataFrame:
+    """Certificate lines with their allocation rows; lines without any kept with NULLs.
+
+    For sources that carry a certificate lines table (``cert_id``,
+    ``line_id``); allocations of lines it lacks drop out.
+    """
+    return allocations.join(lines.select("cert_id", "line_id"), ["cert_id", "line_id"], "right")
+
+
 def certificate_allocations(certs: DataFrame, allocations: DataFrame) -> DataFrame:
     """Each certificate with each of its allocation rows; certificates without any kept."""
     return certs.join(allocations, "cert_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closekit.config import CloseConfig, month_ends, periods_between
-from closekit.operators import order_by_position
+from closekit.operators import join_allocations, order_by_position
 from closekit.plans import ledger, views
 from closekit.schemas import PROVISION_COLUMNS, SCHEMAS
 from closekit.sources import SchemaMismatch, conform, load_sources, staged
@@ -128,3 +128,12 @@ def test_period_helpers():
     assert len(ends) == 13 and ends[1] == dt.date(2019, 2, 28) and ends[-1] == dt.date(2020, 1, 31)
     with pytest.raises(ValueError):
         CloseConfig(close_period="2019-12")
+
+
+def test_join_allocations_keeps_lines_without_allocations(spark):
+    lines = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "cert_id BIGINT, line_id INT")
+    allocations = spark.createDataFrame(
+        [(1, 1, "05150"), (1, 1, "05151"), (3, 1, "05150")], "cert_id BIGINT, line_id INT, cost_center STRING"
+    )
+    got = sorted(tuple(r) for r in join_allocations(allocations, lines).select("cert_id", "line_id", "cost_center").collect())
+    assert got == [(1, 1, "05150"), (1, 1, "05151"), (1, 2, None), (2, 1, None)]
