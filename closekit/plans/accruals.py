@@ -18,6 +18,7 @@ allocation: a certificate's full amount repeats for each cost center.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ from closekit.operators import (
 )
 from closekit.plans.context import subcontract_context
 from closekit.schemas import TOTAL_TYPE
-from closekit.sources import CloseSources
+from closekit.sources import CloseSources, work_dir
 
 ACCRUAL_DETAIL_COLUMNS = (
     "project_code",
@@ -95,35 +96,43 @@ def recorded_statuses(history: DataFrame) -> DataFrame:
     return history.groupBy("cert_id").agg(F.collect_set("status_id").alias("statuses"))
 
 
-def accrual_rows(src: CloseSources, cfg: CloseConfig = CloseConfig(), close_only: bool = False) -> DataFrame:
-    """Qualifying accrual rows: one per certificate and cost center.
+@dataclass(frozen=True)
+class AccrualLookups:
+    """The inputs a certificate is looked up in, prepared once per close.
 
-    With ``close_only`` the creation period is the close period, otherwise
-    the configured range. Columns: the certificate's id, number, creation
-    and approval times, amount, rate and VAT flag; its invoice's issue time;
-    status label; project, company and vendor context; and the cost center.
+    ``statuses``: accrual statuses with their labels; ``invoices``: dated
+    invoices with a payables document of the accrual type; ``context``: the
+    subcontract context of the close companies; ``history``: each
+    certificate's set of recorded statuses; ``cost_centers``: each
+    certificate's distinct kept cost centers, partitioned by certificate.
     """
-    window = _period_window(cfg, close_only)
-    certs = src.payment_certificates.select(
-        "cert_id",
-        "cert_number",
-        "subcontract_id",
-        "invoice_id",
-        "status_id",
-        "created_at",
-        "approved_at",
-        "amount",
-        "fx_rate",
-        "has_vat",
-    ).where(F.col("has_vat") == F.lit(cfg.vat_flag))
-    if window is None:
-        certs = certs.where(F.lit(False))
-    else:
-        certs = certs.where(in_periods("created_at", *window))
-    certs = certs.join(status_ids(src.statuses, cfg.accrual_statuses), "status_id")
-    certs = certs.join(invoiced_with_ap(src, cfg), "invoice_id").where(
-        period_key("created_at") != period_key("issued_at")
-    )
+
+    statuses: DataFrame
+    invoices: DataFrame
+    context: DataFrame
+    history: DataFrame
+    cost_centers: DataFrame
+
+    def held(self) -> AccrualLookups:
+        """The lookups computed once and stored in the checkpoint folder.
+
+        Checkpointed data keeps its partitioning: the certificate-keyed
+        lookups stay partitioned by certificate, and invoices and context are
+        partitioned by their join keys first, so a stream's micro-batches
+        scan the lookups without recomputing or shuffling them.
+        """
+        work_dir(self.history.sparkSession)
+        return AccrualLookups(
+            statuses=self.statuses.checkpoint(eager=True),
+            invoices=self.invoices.repartition("invoice_id").checkpoint(eager=True),
+            context=self.context.repartition("subcontract_id").checkpoint(eager=True),
+            history=self.history.checkpoint(eager=True),
+            cost_centers=self.cost_centers.checkpoint(eager=True),
+        )
+
+
+def accrual_lookups(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> AccrualLookups:
+    """The lookups of the accrual rows, as lazy plans over the inputs."""
     context = subcontract_context(
         src, cfg.companies, legal_name=cfg.legal_name, project_status=cfg.project_status
     ).select(
@@ -135,24 +144,65 @@ def accrual_rows(src: CloseSources, cfg: CloseConfig = CloseConfig(), close_only
         "vendor_tax_id",
         "vat_withholding_flag",
     )
-    certs = certs.join(context, "subcontract_id")
-    # History and allocations are both keyed by certificate, and so is every
-    # step after this point: the history is reduced to each certificate's set
-    # of recorded statuses (at most the few statuses there are) and the
-    # allocations, partitioned by cert_id first, to distinct cost centers.
-    # The two joins and the certificate side then share one hash
-    # partitioning, and each table crosses the network once.
-    history = recorded_statuses(src.status_history)
+    # History and allocations are both keyed by certificate: the history is
+    # reduced to each certificate's set of recorded statuses (at most the few
+    # statuses there are) and the allocations, partitioned by cert_id first,
+    # to distinct cost centers. The two joins and the certificate side then
+    # share one hash partitioning, and each table crosses the network once.
     cost_centers = (
         exclude_cost_centers(src.line_allocations, cfg.excluded_cost_centers)
         .select("cert_id", trimmed("cost_center").alias("cost_center"))
         .repartition("cert_id")
         .distinct()
     )
+    return AccrualLookups(
+        statuses=status_ids(src.statuses, cfg.accrual_statuses),
+        invoices=invoiced_with_ap(src, cfg),
+        context=context,
+        history=recorded_statuses(src.status_history),
+        cost_centers=cost_centers,
+    )
+
+
+def qualifying_rows(
+    certificates: DataFrame, lookups: AccrualLookups, cfg: CloseConfig = CloseConfig(), close_only: bool = False
+) -> DataFrame:
+    """The accrual rows of given certificates, looked up in prepared lookups."""
+    window = _period_window(cfg, close_only)
+    certs = certificates.select(
+        "cert_id",
+        "cert_number",
+        "subcontract_id",
+        "invoice_id",
+        "status_id",
+        "created_at",
+        "approved_at",
+        "amount",
+        "fx_rate",
+        "has_vat",
+    ).where(F.col("has_vat") == F.lit(cfg.vat_flag))
+    if window is None:
+        certs = certs.where(F.lit(False))
+    else:
+        certs = certs.where(in_periods("created_at", *window))
+    certs = certs.join(lookups.statuses, "status_id")
+    certs = certs.join(lookups.invoices, "invoice_id").where(period_key("created_at") != period_key("issued_at"))
+    certs = certs.join(lookups.context, "subcontract_id")
     with_history = (
-        certs.join(history, "cert_id").where(F.array_contains("statuses", F.col("status_id"))).drop("statuses")
+        certs.join(lookups.history, "cert_id").where(F.array_contains("statuses", F.col("status_id"))).drop("statuses")
     )
-    return with_history.join(cost_centers, "cert_id")
+    return with_history.join(lookups.cost_centers, "cert_id")
+
+
+def accrual_rows(src: CloseSources, cfg: CloseConfig = CloseConfig(), close_only: bool = False) -> DataFrame:
+    """Qualifying accrual rows: one per certificate and cost center.
+
+    With ``close_only`` the creation period is the close period, otherwise
+    the configured range. Columns: the certificate's id, number, creation
+    and approval times, amount, rate and VAT flag; its invoice's issue time;
+    status label; project, company and vendor context; and the cost center.
+    """
+    return qualifying_rows(src.payment_certificates, accrual_lookups(src, cfg), cfg, close_only)
 
 
 def _detail_projection(rows: DataFrame) -> DataFrame:

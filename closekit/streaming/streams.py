@@ -2,6 +2,9 @@
 
 One input arrives as a stream of Parquet files; the others are read whole
 as reference tables and joined to each micro-batch (stream-static joins).
+What the stream looks up is prepared once when the stream is defined and
+held in the checkpoint folder, so a micro-batch neither recomputes nor
+reshuffles the reference side.
 Each stream ends in a streaming deduplication whose state lives in the
 checkpoint, and writes to a Parquet file sink whose commit log makes the
 output exactly-once: after a stop, a restart from the same checkpoint
@@ -23,10 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from closekit.config import CloseConfig
 from closekit.functions import key, on_or_before, period_key
 from closekit.operators import ap_references, distinct_rows, status_ids
-from closekit.plans.accruals import accrual_amounts_from_rows, accrual_rows
+from closekit.plans.accruals import accrual_amounts_from_rows, accrual_lookups, qualifying_rows
 from closekit.plans.retentions import open_subcontracts, retention_projection
 from closekit.schemas import SCHEMAS
-from closekit.sources import CloseSources, conform
+from closekit.sources import CloseSources, conform, work_dir
 
 DEFAULT = CloseConfig()
 
@@ -58,19 +61,31 @@ def run_stream(result: DataFrame, sink: str, checkpoint: str, available_now: boo
 
 
 def accrual_amounts_stream_frame(src: CloseSources, certificates: DataFrame, cfg: CloseConfig = DEFAULT) -> DataFrame:
-    """Distinct accrual amounts of a stream of certificates."""
-    return accrual_amounts_from_rows(accrual_rows(src.replace(payment_certificates=certificates), cfg))
+    """Distinct accrual amounts of a stream of certificates.
+
+    The lookups are computed once when the stream is defined and held in
+    the checkpoint folder, so each micro-batch only scans them and shuffles
+    its own certificates.
+    """
+    lookups = accrual_lookups(src, cfg).held()
+    return accrual_amounts_from_rows(qualifying_rows(conform(certificates, "payment_certificates"), lookups, cfg))
 
 
 def open_retentions_stream_frame(src: CloseSources, certificates: DataFrame, cfg: CloseConfig = DEFAULT) -> DataFrame:
-    """Distinct open-retention rows of a stream of certificates."""
+    """Distinct open-retention rows of a stream of certificates.
+
+    The open subcontracts with their context are computed once and held in
+    the checkpoint folder; each micro-batch joins its certificates to them.
+    """
     certs = (
         certificates.select("subcontract_id", "status_id", "created_at")
         .where(on_or_before("created_at", cfg.retention_cutoff))
         .join(status_ids(src.statuses, cfg.retention_statuses).select("status_id"), "status_id")
         .select("subcontract_id", period_key("created_at").alias("period"))
     )
-    rows = certs.join(open_subcontracts(src, cfg), "subcontract_id")
+    work_dir(src.spark)
+    open_now = open_subcontracts(src, cfg).checkpoint(eager=True)
+    rows = certs.join(open_now, "subcontract_id")
     return distinct_rows(retention_projection(rows))
 
 
