@@ -23,6 +23,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="closekit-tests-"))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="closekit-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
