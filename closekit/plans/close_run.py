@@ -149,7 +149,15 @@ def incremental_accrual_refresh(
         return _merge_support(spark, table_root, schema, done, changed_certs, fresh_rows, bound)
 
 
-def _merge_support(spark, table_root, schema, done, changed_certs, fresh, bound):
+def _merge_support(
+    spark: SparkSession,
+    table_root: str,
+    schema: T.StructType,
+    done: bool,
+    changed_certs: DataFrame,
+    fresh: DataFrame,
+    bound: dt.datetime | None,
+) -> DataFrame:
     """Rewrite the touched periods of the support and amounts tables, then the bound."""
     support_path = os.path.join(table_root, "support")
     amounts_path = os.path.join(table_root, "amounts")
