@@ -2,17 +2,19 @@
 
 A certificate is accrued at month end when its work was certified in the
 close month but its invoice carries another month. ``accrual_rows`` builds
-the qualifying rows once; the reports project and deduplicate them.
-
-Plan shape. The certificates are cut first (VAT flag, a creation-time range
-that reaches the Parquet scan, and the listed statuses through a broadcast
-of the status dimension). They then meet their invoice, which must have a
-type-D payables document with its folio (a semi join), their subcontract
-context, and finally their status history (the current status must appear
-in it) and their cost-center allocations, reduced to distinct (certificate,
-cost center) pairs; these last two joins share one partitioning by
-certificate. The amounts are not split by
-allocation: a certificate's full amount repeats for each cost center.
+the qualifying rows once; the reports project and deduplicate them. The
+amounts are not split by allocation: a certificate's full amount repeats
+for each cost center.
+
+Plan shape. The certificates are cut first (VAT flag and a creation-time
+range that reaches the Parquet scan), then joined to the small table of
+accrual statuses, which Spark broadcasts. They meet their invoice, which
+must have a type-D payables document with its folio (a semi join of the
+invoices), their subcontract context, and finally their status history (the
+current status must be in the certificate's set of recorded statuses) and
+their cost-center allocations, reduced to distinct (certificate, cost
+center) pairs; these last two joins share one partitioning by certificate.
+The looked-up side is an ``AccrualLookups``, so a stream can prepare it once.
 """
 
 from __future__ import annotations

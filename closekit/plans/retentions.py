@@ -6,8 +6,8 @@ subcontract once per creation period of a qualifying certificate up to the
 cutoff. The amounts are the subcontract's current values, repeated per
 period.
 
-Plan shape. The certificates are cut by status (broadcast of the status
-dimension) and cutoff (a timestamp bound pushed into the scan), then reduced
+Plan shape. The certificates are cut by status (a join to the small table of
+retention statuses, which Spark broadcasts) and cutoff (a timestamp bound pushed into the scan), then reduced
 to distinct (subcontract, period) pairs. Spark computes that distinct as a
 partial aggregate before the shuffle, so a subcontract holding a large share
 of all certificates sends only one row per period across the network. The
