@@ -145,6 +145,11 @@ def late_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_status_changes(_src(spark, source_dir))
 
 
+def invoice_amount_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices whose total differs from the certified amount they carry."""
+    return quality.invoice_amount_mismatch(_src(spark, source_dir))
+
+
 # Summaries and estimates.
 
 
@@ -183,6 +188,11 @@ def retention_balance_by_project(spark: SparkSession, source_dir: str) -> DataFr
     return summaries.retention_balance_by_project(_src(spark, source_dir), DEFAULT)
 
 
+def retention_balance_by_vendor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open retention balance per company and vendor."""
+    return summaries.retention_balance_by_vendor(_src(spark, source_dir), DEFAULT)
+
+
 def period_mismatch_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accrued certificates by creation month and invoice month."""
     return summaries.period_mismatch_matrix(_src(spark, source_dir), DEFAULT)

@@ -1,0 +1,12 @@
+-- Invoices carried by certificates whose total differs from the sum of the
+-- carried certificates' amounts (NULL totals included).
+SELECT i.invoice_id, i.folio, i.total_amount, c.certified_amount, c.certificates,
+    CAST(i.total_amount - c.certified_amount AS DECIMAL(29, 2)) AS difference
+FROM invoices i
+JOIN (
+    SELECT invoice_id, CAST(sum(amount) AS DECIMAL(28, 2)) AS certified_amount, count(*) AS certificates
+    FROM payment_certificates
+    WHERE invoice_id IS NOT NULL
+    GROUP BY invoice_id
+) c ON c.invoice_id = i.invoice_id
+WHERE i.total_amount IS DISTINCT FROM c.certified_amount

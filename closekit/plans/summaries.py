@@ -148,3 +148,12 @@ def invoice_lag_profile(src: CloseSources) -> DataFrame:
     return certs.groupBy(lag.alias("lag_months")).agg(
         F.count(F.lit(1)).alias("certificates"), F.sum("amount").cast("decimal(28,2)").alias("amount_total")
     )
+
+
+def retention_balance_by_vendor(src: CloseSources, cfg: CloseConfig = DEFAULT) -> DataFrame:
+    """Guarantee money held per company and vendor, each open subcontract counted once."""
+    once = open_retentions(src, cfg).drop("period").distinct()
+    return once.groupBy("company_id", "vendor_tax_id", "vendor_name").agg(
+        F.count_distinct("doc_number").alias("subcontracts"),
+        _total(F.col("withheld_local") - F.col("returned_local")).alias("balance_total"),
+    )

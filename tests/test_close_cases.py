@@ -324,3 +324,23 @@ def test_period_and_cutoff_bounds_ignore_the_session_time_zone(spark, zone):
             assert accruals.accrual_amounts(src, CFG).count() == in_range, created
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_invoice_total_checked_against_certified_amounts(spark):
+    from closekit.plans import quality
+
+    base = sources(spark)
+    assert quality.invoice_amount_mismatch(base).count() == 0
+    two = sources(spark, payment_certificates=[certificate(), certificate(cert_id=2, amount=D("50.00"))])
+    got = rows(quality.invoice_amount_mismatch(two))
+    assert [(r["certified_amount"], r["certificates"], r["difference"]) for r in got] == [(D("150.00"), 2, D("-50.00"))]
+    untotalled = sources(spark, invoices=[(100, "0201-5000", TS(2020, 1, 10), "V1", None)])
+    assert [r["difference"] for r in rows(quality.invoice_amount_mismatch(untotalled))] == [None]
+
+
+def test_vendor_retention_counts_each_subcontract_once(spark):
+    from closekit.plans import summaries
+
+    src = sources(spark, payment_certificates=[certificate(), certificate(cert_id=2, created_at=TS(2017, 5, 3))])
+    got = rows(summaries.retention_balance_by_vendor(src, CFG))
+    assert [(r["vendor_tax_id"], r["subcontracts"], r["balance_total"]) for r in got] == [("V1", 1, D("18"))]
