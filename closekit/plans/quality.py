@@ -85,13 +85,23 @@ def certificates_missing_history(src: CloseSources) -> DataFrame:
 
 
 def _orphan_count(name: str, child: DataFrame, child_key: Column, target: DataFrame, target_key: Column) -> DataFrame:
-    """Rows of ``child`` with a non-NULL reference, and those matching no target."""
-    refs = child.select(child_key.alias("_ref")).where(F.col("_ref").isNotNull())
+    """Rows of ``child`` with a non-NULL reference, and those matching no target.
+
+    The child rows are counted per reference value before the join, a
+    partial aggregate that collapses a value held by many rows on the map
+    side; the join then meets one row per value.
+    """
+    refs = (
+        child.select(child_key.alias("_ref"))
+        .where(F.col("_ref").isNotNull())
+        .groupBy("_ref")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
     targets = target.select(target_key.alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     joined = refs.join(targets.withColumn("_hit", F.lit(True)), "_ref", "left")
     return joined.agg(
-        F.count(F.lit(1)).alias("checked_rows"),
-        F.count_if(F.col("_hit").isNull()).alias("orphan_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("checked_rows"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
     ).select(F.lit(name).alias("reference"), "checked_rows", "orphan_rows")
 
 
