@@ -141,12 +141,22 @@ def _month_number(c: str) -> Column:
 
 
 def invoice_lag_profile(src: CloseSources) -> DataFrame:
-    """Invoiced certificates by months from creation to invoice issue."""
+    """Invoiced certificates by months from creation to invoice issue.
+
+    Certificates are first totalled per invoice and creation month, a partial
+    aggregate that collapses an invoice carrying many certificates before the
+    join, which then meets one row per (invoice, month).
+    """
     invoices = src.invoices.where(F.col("issued_at").isNotNull()).select("invoice_id", "issued_at")
-    certs = src.payment_certificates.select("invoice_id", "created_at", "amount").join(invoices, "invoice_id")
-    lag = (_month_number("issued_at") - _month_number("created_at")).cast("int")
-    return certs.groupBy(lag.alias("lag_months")).agg(
-        F.count(F.lit(1)).alias("certificates"), F.sum("amount").cast("decimal(28,2)").alias("amount_total")
+    per_invoice = (
+        src.payment_certificates.where(F.col("invoice_id").isNotNull())
+        .groupBy("invoice_id", _month_number("created_at").alias("_created_month"))
+        .agg(F.count(F.lit(1)).alias("_certificates"), F.sum("amount").alias("_amount"))
+    )
+    joined = per_invoice.join(invoices, "invoice_id")
+    lag = (_month_number("issued_at") - F.col("_created_month")).cast("int")
+    return joined.groupBy(lag.alias("lag_months")).agg(
+        F.sum("_certificates").alias("certificates"), F.sum("_amount").cast("decimal(28,2)").alias("amount_total")
     )
 
 
