@@ -32,7 +32,10 @@ def uninvoiced_certificates(src: CloseSources, cfg: CloseConfig = DEFAULT) -> Da
         .where(in_periods("created_at", cfg.first_period, cfg.last_period))
         .join(status_ids(src.statuses, cfg.accrual_statuses).select("status_id"), "status_id")
     )
-    missing = certs.join(src.invoices.select("invoice_id"), "invoice_id", "left_anti")
+    # Certificates without an invoice id need no lookup; keeping them out of
+    # the join keeps their NULL key from piling into one shuffle partition.
+    unknown = certs.where(F.col("invoice_id").isNotNull()).join(src.invoices.select("invoice_id"), "invoice_id", "left_anti")
+    missing = certs.where(F.col("invoice_id").isNull()).unionByName(unknown)
     return missing.select(
         "cert_id",
         "subcontract_id",

@@ -8,6 +8,7 @@ certificate, the view of the step that dropped it shows why.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closekit.config import CloseConfig
 from closekit.functions import (
@@ -59,11 +60,16 @@ def certificate_dates(src: CloseSources) -> DataFrame:
 
 
 def certificate_periods(src: CloseSources) -> DataFrame:
-    """Creation period of every certificate and issue period of its invoice."""
+    """Creation period of every certificate and issue period of its invoice.
+
+    Certificates without an invoice id skip the join, so their NULL key does
+    not pile into one shuffle partition.
+    """
     invoices = src.invoices.select("invoice_id", "issued_at")
-    return src.payment_certificates.select("cert_id", "invoice_id", "created_at").join(
-        invoices, "invoice_id", "left"
-    ).select(
+    certs = src.payment_certificates.select("cert_id", "invoice_id", "created_at")
+    invoiced = certs.where(F.col("invoice_id").isNotNull()).join(invoices, "invoice_id", "left")
+    uninvoiced = certs.where(F.col("invoice_id").isNull()).withColumn("issued_at", F.lit(None).cast("timestamp_ntz"))
+    return invoiced.unionByName(uninvoiced).select(
         "cert_id",
         period_key("created_at").alias("created_period"),
         period_key("issued_at").alias("invoice_period"),
