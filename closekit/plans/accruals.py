@@ -106,7 +106,7 @@ class AccrualLookups:
     invoices with a payables document of the accrual type; ``context``: the
     subcontract context of the close companies; ``history``: each
     certificate's set of recorded statuses; ``cost_centers``: each
-    certificate's distinct kept cost centers, partitioned by certificate.
+    certificate's set of kept cost centers.
     """
 
     statuses: DataFrame
@@ -146,16 +146,17 @@ def accrual_lookups(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> Accr
         "vendor_tax_id",
         "vat_withholding_flag",
     )
-    # History and allocations are both keyed by certificate: the history is
-    # reduced to each certificate's set of recorded statuses (at most the few
-    # statuses there are) and the allocations, partitioned by cert_id first,
-    # to distinct cost centers. The two joins and the certificate side then
-    # share one hash partitioning, and each table crosses the network once.
+    # History and allocations are both keyed by certificate. Each becomes one
+    # row per certificate: its set of recorded statuses and its set of kept
+    # cost centers, sets bounded by the few statuses and cost-center codes
+    # there are. Spark builds the sets partially on the map side, so repeated
+    # rows and a certificate with very many allocation rows collapse before
+    # the shuffle; both lookups and the certificate side then share one
+    # partitioning by certificate, and each table crosses the network once.
     cost_centers = (
         exclude_cost_centers(src.line_allocations, cfg.excluded_cost_centers)
-        .select("cert_id", trimmed("cost_center").alias("cost_center"))
-        .repartition("cert_id")
-        .distinct()
+        .groupBy("cert_id")
+        .agg(F.collect_set(trimmed("cost_center")).alias("cost_centers"))
     )
     return AccrualLookups(
         statuses=status_ids(src.statuses, cfg.accrual_statuses),
@@ -193,7 +194,10 @@ def qualifying_rows(
     with_history = (
         certs.join(lookups.history, "cert_id").where(F.array_contains("statuses", F.col("status_id"))).drop("statuses")
     )
-    return with_history.join(lookups.cost_centers, "cert_id")
+    with_centers = with_history.join(lookups.cost_centers, "cert_id")
+    return with_centers.select(
+        *[c for c in with_centers.columns if c != "cost_centers"], F.explode("cost_centers").alias("cost_center")
+    )
 
 
 def accrual_rows(src: CloseSources, cfg: CloseConfig = CloseConfig(), close_only: bool = False) -> DataFrame:

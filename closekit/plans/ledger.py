@@ -86,9 +86,11 @@ def cost_provisions_from_rows(src: CloseSources, cfg: CloseConfig, rows: DataFra
         )
         .distinct()
     )
+    # Repeated allocation rows count once. Both aggregates combine on the map
+    # side first, so a certificate with very many allocation rows is reduced
+    # to one row per cost center before it meets the certificates.
     shares = (
         exclude_cost_centers(src.line_allocations, cfg.excluded_cost_centers)
-        .repartition("cert_id")
         .distinct()
         .groupBy("cert_id", trimmed("cost_center").alias("cost_item"))
         .agg(F.sum("share_pct").alias("share_pct"))
