@@ -75,13 +75,17 @@ def open_retentions_stream_frame(src: CloseSources, certificates: DataFrame, cfg
     """Distinct open-retention rows of a stream of certificates.
 
     The open subcontracts with their context are computed once and held in
-    the checkpoint folder; each micro-batch joins its certificates to them.
+    the checkpoint folder. Each micro-batch first keeps only (subcontract,
+    period) pairs not seen before, so a subcontract with very many
+    certificates sends one row per period to the join; adaptive execution,
+    which splits skewed joins in batch jobs, does not run in streams.
     """
     certs = (
         certificates.select("subcontract_id", "status_id", "created_at")
         .where(on_or_before("created_at", cfg.retention_cutoff))
         .join(status_ids(src.statuses, cfg.retention_statuses).select("status_id"), "status_id")
         .select("subcontract_id", period_key("created_at").alias("period"))
+        .dropDuplicates(["subcontract_id", "period"])
     )
     work_dir(src.spark)
     open_now = open_subcontracts(src, cfg).checkpoint(eager=True)
