@@ -61,16 +61,17 @@ def new_location(spark: SparkSession, kind: str) -> str:
     return os.path.join(work_dir(spark), kind, uuid.uuid4().hex)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write ``df`` as a Parquet table.
+def write_table(df: DataFrame, path: str, partition_by: str) -> None:
+    """Write ``df`` to a Parquet table partitioned by ``partition_by``.
 
-    With ``partition_by``, only the partitions present in ``df`` are
-    replaced and the others are left untouched; Spark's commit protocol
-    stages the files and moves each partition in at job commit, so a
-    stopped run leaves either the old or the new partition, never a mix.
-    Without it, the whole table is replaced.
+    Only the partitions present in ``df`` are replaced; the others are left
+    untouched. Spark's commit protocol stages the files and moves each
+    partition in at job commit, so a stopped run leaves either the old or
+    the new partition, never a mix.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(path)
+    )
