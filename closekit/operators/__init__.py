@@ -24,6 +24,7 @@ from closekit.operators.joins import (
     join_projects,
     join_subcontracts,
     join_vendor,
+    keep_unmatched_join,
     match_ap_documents,
     match_status_history,
     project_units,
@@ -55,6 +56,7 @@ __all__ = [
     "join_projects",
     "join_subcontracts",
     "join_vendor",
+    "keep_unmatched_join",
     "match_ap_documents",
     "match_status_history",
     "order_by_position",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closekit.config import CloseConfig, month_ends, periods_between
-from closekit.operators import join_allocations, order_by_position
+from closekit.operators import join_allocations, keep_unmatched_join, order_by_position
 from closekit.plans import ledger, views
 from closekit.schemas import PROVISION_COLUMNS, SCHEMAS
 from closekit.sources import SchemaMismatch, conform, load_sources, staged
@@ -137,3 +137,11 @@ def test_join_allocations_keeps_lines_without_allocations(spark):
     )
     got = sorted(tuple(r) for r in join_allocations(allocations, lines).select("cert_id", "line_id", "cost_center").collect())
     assert got == [(1, 1, "05150"), (1, 1, "05151"), (1, 2, None), (2, 1, None)]
+
+
+def test_keep_unmatched_join_equals_a_left_join(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (2, "b"), (4, "d")], "k INT, l STRING")
+    right = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (None, 99), (5, 50)] + [(1, 12)] * 30, "k INT, r INT")
+    want = left.join(right, "k", "left").select("k", "l", "r").collect()
+    got = keep_unmatched_join(left, right, "k").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
