@@ -1,4 +1,4 @@
-"""The bucketed layout gives the same reports with fewer shuffles."""
+"""The bucketed layout and held lookups give the same reports with fewer shuffles."""
 
 from __future__ import annotations
 
@@ -64,3 +64,11 @@ def test_layout_never_overwrites(plain_joins, data_dir, scratch):
     write_close_layout(files, os.path.join(scratch, "layout"), database, BUCKETS)
     with pytest.raises(Exception):
         write_close_layout(files, os.path.join(scratch, "other"), database, BUCKETS)
+
+
+def test_held_lookups_keep_their_partitioning(plain_joins, data_dir):
+    files = load_sources(plain_joins, os.path.join(data_dir, "sf0.001"))
+    held = accruals.accrual_lookups(files, CFG).held()
+    rows = accruals.qualifying_rows(files.payment_certificates, held, CFG)
+    assert exchanges_by_certificate(rows) == 1
+    assert as_bag(accruals.accrual_amounts_from_rows(rows).collect()) == as_bag(accruals.accrual_amounts(files, CFG).collect())
