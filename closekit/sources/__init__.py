@@ -9,11 +9,12 @@ from closekit.sources.loader import (
     readable_as,
     table_path,
 )
-from closekit.sources.staging import new_location, staged, work_dir, write_table
+from closekit.sources.staging import checkpointed, new_location, staged, work_dir, write_table
 
 __all__ = [
     "CloseSources",
     "SchemaMismatch",
+    "checkpointed",
     "conform",
     "load_sources",
     "new_location",

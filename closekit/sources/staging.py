@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 import os
-import tempfile
 import uuid
 from contextlib import contextmanager
 
@@ -12,7 +11,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _counter = itertools.count()
-_own_dirs: dict[str, str] = {}
 
 
 @contextmanager
@@ -37,23 +35,21 @@ def staged(df: DataFrame, name: str | None = None, storage_level: StorageLevel =
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for stored results and checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session with
-    no such setting gets a fresh private folder, made once per application.
+    It is the cluster's ``spark.checkpoint.dir``; where that is unset, a
+    folder in the session's warehouse, which the executors also share.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return os.path.dirname(current.rstrip("/"))
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    app = sc.applicationId
-    if app not in _own_dirs:
-        _own_dirs[app] = tempfile.mkdtemp(prefix="closekit-")
-        sc.setCheckpointDir(os.path.join(_own_dirs[app], "checkpoints"))
-    return _own_dirs[app]
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "closekit-work")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage there."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(work_dir(df.sparkSession), "checkpoints"))
+    return df.checkpoint()
 
 
 def new_location(spark: SparkSession, kind: str) -> str:
