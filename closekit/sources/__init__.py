@@ -9,13 +9,14 @@ from closekit.sources.loader import (
     readable_as,
     table_path,
 )
-from closekit.sources.staging import checkpointed, new_location, staged, work_dir, write_table
+from closekit.sources.staging import checkpointed, discard, new_location, staged, work_dir, write_table
 
 __all__ = [
     "CloseSources",
     "SchemaMismatch",
     "checkpointed",
     "conform",
+    "discard",
     "load_sources",
     "new_location",
     "read_table",

@@ -57,6 +57,12 @@ def new_location(spark: SparkSession, kind: str) -> str:
     return os.path.join(work_dir(spark), kind, uuid.uuid4().hex)
 
 
+def discard(spark: SparkSession, location: str) -> None:
+    """Delete a location that ``new_location`` gave to the same run and that nothing reads any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str) -> None:
     """Write ``df`` to a Parquet table partitioned by ``partition_by``.
 
