@@ -145,11 +145,6 @@ def late_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_status_changes(_src(spark, source_dir))
 
 
-def invoice_amount_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Invoices whose total differs from the certified amount they carry."""
-    return quality.invoice_amount_mismatch(_src(spark, source_dir))
-
-
 # Summaries and estimates.
 
 
@@ -208,7 +203,7 @@ def invoice_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extend_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ledger with its three provision columns appended, empty."""
-    return ledger.extend_ledger(_src(spark, source_dir).provision_ledger)
+    return ledger.extend_ledger(_src(spark, source_dir).stored("provision_ledger"))
 
 
 def cost_provisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,7 +245,8 @@ def incremental_accrual_refresh(spark: SparkSession, source_dir: str) -> DataFra
 def _stream(spark: SparkSession, source_dir: str, name: str):
     """The files of one input as a stream; a single-file input streams from its folder."""
     path = table_path(source_dir, name)
-    if os.path.isfile(path):
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(stored).isFile():
         return read_stream(spark, source_dir, name, glob=os.path.basename(path))
     return read_stream(spark, path, name)
 

@@ -88,7 +88,7 @@ def invoiced_with_ap(src: CloseSources, cfg: CloseConfig) -> DataFrame:
     refs = ap_references(filter_ap_type(src.ap_documents, cfg.ap_doc_type))
     if cfg.ap_period is not None:
         refs = refs.where(F.col("posting_period") == F.lit(cfg.ap_period))
-    refs = refs.select("ref_key")
+    refs = refs.select("ref_key").distinct()
     matched = invoices.join(refs, key(invoices["folio"]) == refs["ref_key"], "left_semi")
     return matched.select("invoice_id", "issued_at")
 
@@ -158,11 +158,13 @@ def accrual_lookups(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> Accr
         .groupBy("cert_id")
         .agg(F.collect_set(trimmed("cost_center")).alias("cost_centers"))
     )
+    statuses = status_ids(src.statuses, cfg.accrual_statuses)
     return AccrualLookups(
-        statuses=status_ids(src.statuses, cfg.accrual_statuses),
+        statuses=statuses,
         invoices=invoiced_with_ap(src, cfg),
         context=context,
-        history=recorded_statuses(src.status_history),
+        # Only accrual statuses can match, so all other history rows stay out of the shuffle.
+        history=recorded_statuses(src.status_history.join(statuses.select("status_id"), "status_id", "left_semi")),
         cost_centers=cost_centers,
     )
 
@@ -309,12 +311,12 @@ def ledger_accruals_all_periods(src: CloseSources, cfg: CloseConfig = CloseConfi
 def accruals_without_ledger(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> DataFrame:
     """Close-period accrual amounts that no ledger row can take."""
     amounts = accrual_amounts(src, cfg, close_only=True)
-    ledger = src.provision_ledger.select(
+    ledger = close_ledger(src, cfg).select(
         key("company_id").alias("_l_company"),
         key("project_code").alias("_l_project"),
         key("cost_item").alias("_l_cost"),
         F.col("posting_period").alias("_l_period"),
-    )
+    ).distinct()
     cond = [
         key(amounts["company_id"]) == ledger["_l_company"],
         key(amounts["project_code"]) == ledger["_l_project"],

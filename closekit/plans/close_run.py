@@ -1,10 +1,9 @@
 """Stored runs of the close: the monthly close and the incremental accrual refresh.
 
-Both write Parquet tables partitioned by period and replace only the
-partitions a run touches (dynamic partition overwrite). Spark stages a run's
-files and moves each partition in at job commit, so a run stopped half way
-leaves the previous partitions in place and a rerun replaces them whole:
-no partial and no doubled rows.
+The monthly close stores every report in a folder per close period and a rerun
+writes that folder anew, also when the report has become empty. The refresh never
+touches what readers see: it writes new versions of the periods that changed next to
+the old ones and then publishes them with one small record.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ import datetime as dt
 import os
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +20,7 @@ from closekit.config import CloseConfig
 from closekit.functions import local_amount, period_key, timestamp_literal
 from closekit.operators import distinct_rows
 from closekit.plans import accruals, retentions
-from closekit.sources import CloseSources, staged, work_dir, write_table
+from closekit.sources import CloseSources, checkpointed, finished_writes, staged
 
 DEFAULT = CloseConfig()
 
@@ -38,7 +36,8 @@ def monthly_close_run(src: CloseSources, output_root: str, cfg: CloseConfig = DE
     """Run one month-end close and store its three reports under ``output_root``.
 
     Each report goes to its own table, partitioned by ``close_period``;
-    a rerun for the same period replaces that period's partition only. The
+    a rerun for the same period replaces that period's rows, with none if
+    there are none now. A run that was stopped is completed by its rerun. The
     close-period accrual rows are computed once and held for both accrual
     reports, and the open retentions likewise for the ledger join; both are
     released when the run ends, also on failure. The ledger accruals are
@@ -57,7 +56,7 @@ def monthly_close_run(src: CloseSources, output_root: str, cfg: CloseConfig = DE
             for name, df in (("accrual_detail", detail), ("ledger_accruals", ledger), ("ledger_retentions", ledger_ret)):
                 path = os.path.join(output_root, name)
                 out = df.select(*df.columns, period)
-                write_table(out, path, partition_by="close_period")
+                df.write.mode("overwrite").parquet(os.path.join(path, f"close_period={cfg.close_period}"))
                 stored = _read_partitioned(spark, path, out.schema)
                 counts.append(
                     stored.where(F.col("close_period") == F.lit(cfg.close_period))
@@ -75,23 +74,19 @@ def read_close_report(spark: SparkSession, output_root: str, report: str) -> Dat
     return _read_partitioned(spark, path, T.StructType(fields))
 
 
-def _support_schema() -> T.StructType:
-    """Stored support rows: which certificate gives which accrual amount row."""
-    return T.StructType(
-        [
-            T.StructField("cert_id", T.LongType()),
-            T.StructField("company_id", T.StringType()),
-            T.StructField("project_code", T.StringType()),
-            T.StructField("cost_center", T.StringType()),
-            T.StructField("amount_local", T.DecimalType(31, 6)),
-            T.StructField("live", T.BooleanType()),
-            T.StructField("created_period", T.StringType()),
-        ]
-    )
-
-
-def _amounts_schema() -> T.StructType:
-    return T.StructType([f for f in _support_schema().fields if f.name != "cert_id"])
+# Stored support rows: which certificate gives which accrual amount row.
+_SUPPORT = T.StructType(
+    [
+        T.StructField("cert_id", T.LongType()),
+        T.StructField("company_id", T.StringType()),
+        T.StructField("project_code", T.StringType()),
+        T.StructField("cost_center", T.StringType()),
+        T.StructField("amount_local", T.DecimalType(31, 6)),
+        T.StructField("created_period", T.StringType()),
+    ]
+)
+# One published state: the version that holds each period, and the latest update time processed.
+_STATE = "created_period STRING, version STRING, processed TIMESTAMP_NTZ"
 
 
 def _support_rows(src: CloseSources, cfg: CloseConfig, certs: DataFrame) -> DataFrame:
@@ -103,19 +98,29 @@ def _support_rows(src: CloseSources, cfg: CloseConfig, certs: DataFrame) -> Data
         "project_code",
         "cost_center",
         local_amount("amount", "fx_rate").alias("amount_local"),
-        F.lit(True).alias("live"),
         period_key("created_at").alias("created_period"),
     )
     return distinct_rows(support)
 
 
-def _progress(spark: SparkSession, table_root: str) -> tuple[bool, dt.datetime | None]:
-    """Whether a run has completed, and the bound of the last completed run."""
-    try:
-        row = spark.read.schema("bound TIMESTAMP_NTZ").json(os.path.join(table_root, "_progress")).first()
-    except AnalysisException:
-        return False, None
-    return (False, None) if row is None else (True, row["bound"])
+def _published(spark: SparkSession, table_root: str) -> tuple[int, dict[str, str], dt.datetime | None]:
+    """Number of the last published run, the version of each period, and the latest update time processed."""
+    runs = finished_writes(spark, os.path.join(table_root, "published"))
+    if not runs:
+        return 0, {}, None
+    rows = spark.read.schema(_STATE).parquet(os.path.join(table_root, "published", runs[-1])).collect()
+    versions = {r["created_period"]: r["version"] for r in rows if r["created_period"] is not None}
+    return int(runs[-1]), versions, rows[0]["processed"]
+
+
+def _stored_support(spark: SparkSession, table_root: str, versions: dict[str, str]) -> DataFrame:
+    """The support rows of the given versions of the periods, one folder each."""
+    if not versions:
+        return spark.createDataFrame([], _SUPPORT)
+    root = os.path.join(table_root, "support")
+    folders = [os.path.join(root, f"version={v}", f"created_period={p}") for p, v in sorted(versions.items())]
+    stored = spark.read.schema(_SUPPORT).option("basePath", root)
+    return stored.parquet(*folders).select(_SUPPORT.fieldNames())
 
 
 def incremental_accrual_refresh(
@@ -123,71 +128,45 @@ def incremental_accrual_refresh(
 ) -> DataFrame:
     """Merge the certificates updated up to ``bound`` into the stored accrual amounts.
 
-    A run takes the certificates with ``updated_at`` after the last completed
-    bound and up to ``bound``; ``bound=None`` takes all the rest, undated
-    ones included. The store keeps a support table of (certificate, amount
-    row) pairs next to the amounts table, both partitioned by creation
-    period. The run drops the changed certificates' old pairs, adds their
-    new ones, and rewrites only the periods either touches: first the
-    amounts (the distinct rows of the new support), then the support, then
-    the remembered bound. A period left without rows is rewritten with a
-    single tombstone row (``live`` false) that readers skip. Any rerun or
-    restart of a run rewrites the same periods with the same rows.
+    A run takes the certificates whose ``updated_at`` is after the latest one
+    processed so far and at most ``bound``; ``bound=None`` takes all the rest.
+    Undated certificates are taken by every run without a bound. The store keeps
+    (certificate, amount row) pairs by creation period. The run drops the changed
+    certificates' old pairs, adds their new ones and writes the periods that either
+    touches as a new version. One record, written last, names the version of every
+    period and the latest update time processed; until it is complete, readers and
+    reruns see the state before. An older bound changes nothing.
     """
     spark = src.spark
-    work_dir(spark)
-    done, last = _progress(spark, table_root)
-    changed = F.lit(True)
-    if done and last is not None:
-        changed = F.col("updated_at").isNull() | (F.col("updated_at") > timestamp_literal(last))
+    run, versions, processed = _published(spark, table_root)
+    updated = F.col("updated_at")
+    changed = F.lit(True) if processed is None else updated.isNull() | (updated > timestamp_literal(processed))
     if bound is not None:
-        changed = changed & (F.col("updated_at") <= timestamp_literal(bound))
-    changed_certs = src.payment_certificates.where(changed)
-    schema = _support_schema()
-    fresh = _support_rows(src, cfg, changed_certs).select(*schema.fieldNames())
-    with staged(fresh) as fresh_rows:
-        return _merge_support(spark, table_root, schema, done, changed_certs, fresh_rows, bound)
-
-
-def _merge_support(
-    spark: SparkSession,
-    table_root: str,
-    schema: T.StructType,
-    done: bool,
-    changed_certs: DataFrame,
-    fresh: DataFrame,
-    bound: dt.datetime | None,
-) -> DataFrame:
-    """Rewrite the touched periods of the support and amounts tables, then the bound."""
-    support_path = os.path.join(table_root, "support")
-    amounts_path = os.path.join(table_root, "amounts")
-    if done:
-        old = _read_partitioned(spark, support_path, schema).where(F.col("live"))
-    else:
-        old = spark.createDataFrame([], schema)
-    ids = changed_certs.select("cert_id")
-    periods = (
-        old.join(ids, "cert_id", "left_semi").select("created_period").union(fresh.select("created_period")).distinct()
-    )
-    kept = old.join(periods, "created_period", "left_semi").join(ids, "cert_id", "left_anti")
-    live = kept.unionByName(fresh)
-    emptied = periods.join(live.select("created_period"), "created_period", "left_anti")
-    tombstones = emptied.select(
-        F.lit(None).cast("bigint").alias("cert_id"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields[1:5]],
-        F.lit(False).alias("live"),
-        "created_period",
-    )
-    next_support = live.unionByName(tombstones).checkpoint(eager=True)
-    amounts = next_support.drop("cert_id").distinct()
-    write_table(amounts, amounts_path, partition_by="created_period")
-    write_table(next_support, support_path, partition_by="created_period")
-    stamp = spark.createDataFrame([(bound,)], "bound TIMESTAMP_NTZ")
-    stamp.coalesce(1).write.mode("overwrite").json(os.path.join(table_root, "_progress"))
+        changed = changed & (updated <= timestamp_literal(bound))
+    certs = src.payment_certificates.where(changed)
+    fresh = checkpointed(_support_rows(src, cfg, certs).select(*_SUPPORT.fieldNames()))
+    ids = certs.select("cert_id")
+    old = _stored_support(spark, table_root, versions)
+    # A few months at most, so they fit on the driver.
+    touched = old.join(ids, "cert_id", "left_semi").select("created_period").union(fresh.select("created_period")).distinct()
+    periods = sorted(r[0] for r in touched.collect())
+    version = f"{run + 1:08d}"
+    state = {p: v for p, v in versions.items() if p not in periods}
+    if periods:
+        kept = old.where(F.col("created_period").isin(periods)).join(ids, "cert_id", "left_anti")
+        target = os.path.join(table_root, "support", f"version={version}")
+        kept.unionByName(fresh).hint("rebalance", "created_period").write.mode("overwrite").partitionBy("created_period").parquet(target)
+        filled = spark.read.schema(_SUPPORT).parquet(target).select("created_period").distinct()
+        state |= {r[0]: version for r in filled.collect()}
+    latest = certs.agg(F.max("updated_at")).first()[0]
+    latest = max((t for t in (processed, latest) if t is not None), default=None)
+    rows = [(p, v, latest) for p, v in sorted(state.items())] or [(None, None, latest)]
+    record = os.path.join(table_root, "published", version)
+    spark.createDataFrame(rows, _STATE).coalesce(1).write.mode("overwrite").parquet(record)
     return read_accrual_table(spark, table_root)
 
 
 def read_accrual_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """The stored accrual amounts, tombstones left out, in the report's column order."""
-    stored = _read_partitioned(spark, os.path.join(table_root, "amounts"), _amounts_schema())
-    return stored.where(F.col("live")).select(*accruals.ACCRUAL_AMOUNT_COLUMNS)
+    """The stored accrual amounts as last published, in the report's column order."""
+    _, versions, _ = _published(spark, table_root)
+    return _stored_support(spark, table_root, versions).select(*accruals.ACCRUAL_AMOUNT_COLUMNS).distinct()

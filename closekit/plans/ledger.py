@@ -17,7 +17,7 @@ hold no decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closekit.config import CloseConfig
@@ -67,9 +67,10 @@ def cost_provisions(src: CloseSources, cfg: CloseConfig = DEFAULT, close_only: b
 
     With ``close_only``, only the close period is computed.
 
-    Each accrued certificate contributes ``amount * fx_rate * share_pct / 100``
-    for every distinct allocation row of a kept cost center, so the full
-    amount is spread over the cost centers instead of repeated for each.
+    Each accrued certificate's local amount is divided over its cost centers in
+    proportion to their shares in all of its distinct allocation rows, excluded
+    cost centers included. So the parts of a certificate add up to its amount,
+    however many lines it has, less what falls to excluded cost centers.
     """
     return cost_provisions_from_rows(src, cfg, accrual_rows(src, cfg, close_only=close_only))
 
@@ -90,17 +91,18 @@ def cost_provisions_from_rows(src: CloseSources, cfg: CloseConfig, rows: DataFra
     # side first, so a certificate with very many allocation rows is reduced
     # to one row per cost center before it meets the certificates.
     shares = (
-        exclude_cost_centers(src.line_allocations, cfg.excluded_cost_centers)
-        .distinct()
-        .groupBy("cert_id", trimmed("cost_center").alias("cost_item"))
-        .agg(F.sum("share_pct").alias("share_pct"))
+        src.line_allocations.distinct()
+        .groupBy("cert_id", trimmed("cost_center").alias("cost_center"))
+        .agg(F.sum("share_pct").alias("share"))
+        .withColumn("all_shares", F.sum("share").over(Window.partitionBy("cert_id")))
     )
-    allocated = certs.join(shares, "cert_id").select(
+    kept = exclude_cost_centers(shares, cfg.excluded_cost_centers).where(F.col("all_shares") != 0)
+    allocated = certs.join(kept, "cert_id").select(
         "company_id",
         "project_code",
-        "cost_item",
+        F.col("cost_center").alias("cost_item"),
         "period",
-        (F.col("amount_local") * F.col("share_pct") / F.lit(100)).cast(TOTAL_TYPE).alias("cost"),
+        (F.col("amount_local") * F.col("share") / F.col("all_shares")).cast(TOTAL_TYPE).alias("cost"),
     )
     return allocated.groupBy("company_id", "project_code", "cost_item", "period").agg(
         F.count(F.lit(1)).alias("allocations"), F.sum("cost").cast(TOTAL_TYPE).alias("cost_provision")
@@ -116,8 +118,8 @@ def fill_ledger_provisions(src: CloseSources, cfg: CloseConfig = DEFAULT) -> Dat
     figures come from the same close-period accrual rows, which Spark
     computes once and reuses (identical exchanges are shared).
     """
+    _check_new(src.stored("provision_ledger").columns)
     ledger = close_ledger(src, cfg)
-    _check_new(ledger.columns)
     rows = accrual_rows(src, cfg, close_only=True)
 
     def whole(c: str) -> Column:

@@ -136,29 +136,5 @@ def late_status_changes(src: CloseSources, cutoff: dt.datetime = DEFAULT_LATE_CU
     """
     bound = timestamp_literal(cutoff)
     late = src.status_history.where((F.col("changed_at") < bound) & (F.col("recorded_at") >= bound)).distinct()
-    return late.withColumn("delay_days", F.timestamp_diff("DAY", "changed_at", "recorded_at").cast("int"))
-
-
-
-def invoice_amount_mismatch(src: CloseSources) -> DataFrame:
-    """Invoices whose total differs from the amounts of the certificates they carry.
-
-    ``certified_amount`` sums the carried certificates' amounts in document
-    currency; an invoice without a total is listed with a NULL difference.
-    The certificates are totalled per invoice before the join, a partial
-    aggregate that absorbs an invoice carrying many certificates.
-    """
-    carried = (
-        src.payment_certificates.where(F.col("invoice_id").isNotNull())
-        .groupBy("invoice_id")
-        .agg(F.sum("amount").alias("certified_amount"), F.count(F.lit(1)).alias("certificates"))
-    )
-    joined = src.invoices.select("invoice_id", "folio", "total_amount").join(carried, "invoice_id")
-    return joined.where(~F.col("total_amount").eqNullSafe(F.col("certified_amount"))).select(
-        "invoice_id",
-        "folio",
-        "total_amount",
-        "certified_amount",
-        "certificates",
-        (F.col("total_amount") - F.col("certified_amount")).cast("decimal(29,2)").alias("difference"),
-    )
+    # The difference of two zone-less times, so clock changes of the session's zone don't count.
+    return late.withColumn("delay_days", F.expr("extract(DAY FROM recorded_at - changed_at)").cast("int"))

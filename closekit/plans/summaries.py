@@ -40,13 +40,22 @@ def approx_accrued_certificates(src: CloseSources, cfg: CloseConfig = DEFAULT) -
 
 
 def accrual_amount_quantiles(src: CloseSources, cfg: CloseConfig = DEFAULT) -> DataFrame:
-    """Estimated median and 90th percentile of the distinct accrual amounts per company."""
+    """Estimated median and 90th percentile of the distinct accrual amounts per company.
+
+    The estimate works in floating point, so each figure is the stored amount
+    nearest to it.
+    """
     amounts = accrual_amounts(src, cfg).where(F.col("amount_local").isNotNull())
     q = F.percentile_approx("amount_local", [0.5, 0.9], PERCENTILE_ACCURACY)
+    near = amounts.groupBy(F.col("company_id").alias("_c")).agg(q.alias("_q"))
+
+    def nearest(i: int) -> Column:
+        return F.min_by("amount_local", F.struct(F.abs(F.col("amount_local") - F.col("_q")[i]), "amount_local"))
+
     return (
-        amounts.groupBy("company_id")
-        .agg(F.count(F.lit(1)).alias("amount_rows"), q.alias("_q"))
-        .select("company_id", "amount_rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+        amounts.join(near, F.col("company_id").eqNullSafe(F.col("_c")))
+        .groupBy("company_id")
+        .agg(F.count(F.lit(1)).alias("amount_rows"), nearest(0).alias("p50"), nearest(1).alias("p90"))
     )
 
 

@@ -9,7 +9,7 @@ from closekit.sources.loader import (
     readable_as,
     table_path,
 )
-from closekit.sources.staging import checkpointed, discard, new_location, staged, work_dir, write_table
+from closekit.sources.staging import checkpointed, discard, finished_writes, new_location, staged, work_dir
 
 __all__ = [
     "CloseSources",
@@ -17,6 +17,7 @@ __all__ = [
     "checkpointed",
     "conform",
     "discard",
+    "finished_writes",
     "load_sources",
     "new_location",
     "read_table",
@@ -24,5 +25,4 @@ __all__ = [
     "staged",
     "table_path",
     "work_dir",
-    "write_table",
 ]

@@ -13,11 +13,6 @@ from closekit.schemas import SCHEMAS, TABLES
 
 _INTEGRAL_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
 
-# File schemas already read and checked, by path: later reads of the same
-# path pass the schema to the reader instead of inferring it from the files.
-_FILE_SCHEMAS: dict[str, T.StructType] = {}
-
-
 class SchemaMismatch(ValueError):
     """A source lacks a declared column, or holds it in an unreadable type."""
 
@@ -77,14 +72,13 @@ def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet dataset, its schema inferred from the files on the first read only."""
-    schema = _FILE_SCHEMAS.get(path)
-    if schema is None:
-        df = spark.read.parquet(path)
-        _FILE_SCHEMAS[path] = df.schema
-        return df
-    return spark.read.schema(schema).parquet(path)
+def read_stored(spark: SparkSession, source) -> DataFrame:
+    """One input as it is stored, with every column it has now."""
+    if isinstance(source, DataFrame):
+        return source
+    if source.startswith("table:"):
+        return spark.table(source[len("table:"):])
+    return spark.read.parquet(source)
 
 
 def read_table(spark: SparkSession, source, name: str) -> DataFrame:
@@ -93,15 +87,11 @@ def read_table(spark: SparkSession, source, name: str) -> DataFrame:
     ``source`` is a folder holding ``<name>.parquet``, a path or catalog
     table name for this input (``table:db.name``), or a DataFrame.
     """
-    if isinstance(source, DataFrame):
-        df = source
-    elif isinstance(source, str) and source.startswith("table:"):
-        df = spark.table(source[len("table:"):])
-    elif isinstance(source, str):
-        df = read_parquet(spark, source if source.endswith(".parquet") else table_path(source, name))
-    else:
+    if not isinstance(source, (DataFrame, str)):
         raise TypeError(f"{name}: cannot read a source of type {type(source).__name__}")
-    return conform(df, name)
+    if isinstance(source, str) and not source.startswith("table:") and not source.endswith(".parquet"):
+        source = table_path(source, name)
+    return conform(read_stored(spark, source), name)
 
 
 class CloseSources:
@@ -129,6 +119,13 @@ class CloseSources:
             return self[name]
         raise AttributeError(name)
 
+    def stored(self, name: str) -> DataFrame:
+        """One input with all the columns it is stored with, not only the declared ones."""
+        source = self._locations[name]
+        if isinstance(source, str) and not source.startswith("table:") and not source.endswith(".parquet"):
+            source = table_path(source, name)
+        return read_stored(self.spark, source)
+
     def replace(self, **frames: DataFrame) -> CloseSources:
         """A copy in which some inputs are given DataFrames."""
         locations = dict(self._locations)

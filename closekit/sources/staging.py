@@ -63,17 +63,8 @@ def discard(spark: SparkSession, location: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str) -> None:
-    """Write ``df`` to a Parquet table partitioned by ``partition_by``.
-
-    Only the partitions present in ``df`` are replaced; the others are left
-    untouched. Spark's commit protocol stages the files and moves each
-    partition in at job commit, so a stopped run leaves either the old or
-    the new partition, never a mix.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+def finished_writes(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the datasets in ``folder`` whose writing came to its end, sorted."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "*", "_SUCCESS"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(status.getPath().getParent().getName() for status in found)

@@ -20,6 +20,7 @@ provider so that it lives on disk rather than in executor memory.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +36,19 @@ DEFAULT = CloseConfig()
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of one input arriving in ``folder``."""
+    """A stream of the Parquet files of one input arriving in ``folder``.
+
+    The files already there must hold the declared columns; otherwise the stream
+    fails here, naming table and column, instead of reading NULLs.
+    """
+    present = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "false")
+    try:
+        found = (present.option("pathGlobFilter", glob) if glob else present).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+    else:
+        conform(found, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if glob:
         reader = reader.option("pathGlobFilter", glob)

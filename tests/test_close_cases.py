@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from closekit.config import CloseConfig
-from closekit.plans import accruals, quality, retentions, summaries
+from closekit.plans import accruals, ledger, quality, retentions, summaries
 from tests.linked import TS, base_rows, certificate, sources, subcontract
 
 D = Decimal
@@ -326,14 +326,31 @@ def test_period_and_cutoff_bounds_ignore_the_session_time_zone(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_invoice_total_checked_against_certified_amounts(spark):
-    base = sources(spark)
-    assert quality.invoice_amount_mismatch(base).count() == 0
-    two = sources(spark, payment_certificates=[certificate(), certificate(cert_id=2, amount=D("50.00"))])
-    got = rows(quality.invoice_amount_mismatch(two))
-    assert [(r["certified_amount"], r["certificates"], r["difference"]) for r in got] == [(D("150.00"), 2, D("-50.00"))]
-    untotalled = sources(spark, invoices=[(100, "0201-5000", TS(2020, 1, 10), "V1", None)])
-    assert [r["difference"] for r in rows(quality.invoice_amount_mismatch(untotalled))] == [None]
+def test_delay_in_days_ignores_clock_changes(spark):
+    src = sources(spark, status_history=[(1, 1, TS(2019, 8, 1), TS(2020, 1, 2), "u")])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Santiago"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            late = quality.late_status_changes(src, TS(2020, 1, 1))
+            assert [r["delay_days"] for r in late.collect()] == [154]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_quantiles_of_large_amounts_are_stored_amounts(spark):
+    amount = D("100289591980.52")
+    src = sources(spark, payment_certificates=[certificate(amount=amount)])
+    stored = accruals.accrual_amounts(src, CFG).first()["amount_local"]
+    row = summaries.accrual_amount_quantiles(src, CFG).first()
+    assert (row["p50"], row["p90"]) == (stored, stored)
+
+
+def test_cost_provision_parts_add_up_over_lines(spark):
+    whole = D("100")
+    src = sources(spark, line_allocations=[(1, 1, "05150", whole, whole), (1, 2, "05151", whole, whole)])
+    parts = {r["cost_item"]: r["cost_provision"] for r in ledger.cost_provisions(src, CFG).collect()}
+    assert parts == {"05150": D("100"), "05151": D("100")}
 
 
 def test_vendor_retention_counts_each_subcontract_once(spark):

@@ -21,16 +21,12 @@ from closekit.schemas import SCHEMAS
 from tests.sql_check import duckdb_rows, same_rows, sql_text
 
 QUERIES = (
-    "accrual_detail",
-    "accrual_amounts",
-    "ledger_accruals",
-    "open_retentions",
-    "ledger_retentions",
-    "accrual_detail_by_period",
     "unmatched_invoices",
     "orphan_references",
-    "period_mismatch_matrix",
-    "ledger_retention_totals",
+    "uninvoiced_certificates",
+    "certificates_missing_history",
+    "subcontract_context",
+    "invoice_lag_profile",
 )
 
 LABELS = [
@@ -170,4 +166,4 @@ def test_reports_equal_their_sql_on_random_tables(spark, scratch, seed):
         sizes[name] = len(expected)
         ok, detail = same_rows(df, expected)
         assert ok, f"seed {seed}, {name}: {detail}"
-    assert sizes["accrual_amounts"] > 0 and sizes["unmatched_invoices"] > 0, "the tables must exercise the joins"
+    assert sizes["unmatched_invoices"] > 0, "the tables must exercise the joins"

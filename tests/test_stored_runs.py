@@ -69,3 +69,34 @@ def test_certificate_that_stops_qualifying_leaves_the_table(spark, scratch):
     )
     table = close_run.incremental_accrual_refresh(moved, root, None, CFG)
     assert [r["created_period"] for r in table.collect()] == ["201911"]
+
+
+def test_monthly_close_rerun_may_end_empty(spark, scratch):
+    close_run.monthly_close_run(sources(spark), scratch, CFG).collect()
+    rejected = sources(spark, payment_certificates=[certificate(status_id=7)])
+    counts = {r["report"]: r["row_count"] for r in close_run.monthly_close_run(rejected, scratch, CFG).collect()}
+    assert counts["accrual_detail"] == 0 and counts["ledger_accruals"] == 0
+    assert close_run.read_close_report(spark, scratch, "accrual_detail").count() == 0
+
+
+def test_refresh_remembers_the_latest_update_it_processed(spark, scratch):
+    stamp = TS(2020, 2, 1)
+    src = sources(spark, payment_certificates=[certificate(updated_at=stamp)])
+    close_run.incremental_accrual_refresh(src, scratch, None, CFG)
+    assert close_run._published(spark, scratch)[2] == stamp
+    close_run.incremental_accrual_refresh(src, scratch, dt.datetime(2019, 1, 1), CFG)
+    assert close_run._published(spark, scratch)[2] == stamp
+    assert close_run.read_accrual_table(spark, scratch).count() == 1
+
+
+def test_refresh_stopped_before_publishing_changes_nothing(spark, scratch):
+    src = sources(spark, payment_certificates=[certificate(updated_at=TS(2020, 2, 1))])
+    close_run.incremental_accrual_refresh(src, scratch, None, CFG)
+    once = as_bag(close_run.read_accrual_table(spark, scratch).collect())
+    # What a run leaves that stops while it writes its version and its record.
+    half = os.path.join(scratch, "support", "version=00000002", "created_period=201912")
+    src.payment_certificates.limit(0).write.parquet(half)
+    os.makedirs(os.path.join(scratch, "published", "00000002"))
+    assert as_bag(close_run.read_accrual_table(spark, scratch).collect()) == once
+    close_run.incremental_accrual_refresh(src, scratch, None, CFG)
+    assert as_bag(close_run.read_accrual_table(spark, scratch).collect()) == once
