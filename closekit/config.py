@@ -94,6 +94,13 @@ def next_period(period: str) -> str:
     return f"{year:04d}{month:02d}"
 
 
+def previous_period(period: str) -> str:
+    """The ``yyyyMM`` period before ``period``."""
+    year, month = int(period[:4]), int(period[4:])
+    year, month = (year - 1, 12) if month == 1 else (year, month - 1)
+    return f"{year:04d}{month:02d}"
+
+
 def periods_between(first: str, last: str) -> list[str]:
     """Every ``yyyyMM`` period from ``first`` to ``last``, both included."""
     out, p = [], check_period(first)

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from closekit.config import CloseConfig
-from closekit.plans import accruals, close_run, ledger, quality, retentions, summaries, views
+from closekit.plans import accruals, close_run, ledger, quality, retentions, review, summaries, views
 from closekit.sources import load_sources, new_location, staged, table_path
 from closekit.sources.profile import source_profile
 from closekit.streaming import (
@@ -117,6 +117,21 @@ def optional_filters(spark: SparkSession, source_dir: str) -> DataFrame:
     return views.accrual_detail_filtered(_src(spark, source_dir), DEFAULT)
 
 
+def accrual_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening balance, accruals, reversals and closing balance per project and month."""
+    return review.accrual_rollforward(_src(spark, source_dir), DEFAULT)
+
+
+def accrual_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Certificates that entered or left the December 2019 accruals since January 2020."""
+    return review.accrual_restatement(_src(spark, source_dir), DEFAULT)
+
+
+def accrual_exclusion_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why certificates of December 2019 are missing from the accrual detail."""
+    return review.accrual_exclusion_reasons(_src(spark, source_dir), DEFAULT)
+
+
 # Quality checks.
 
 
@@ -216,6 +231,16 @@ def fill_ledger_provisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.fill_ledger_provisions(_src(spark, source_dir), DEFAULT)
 
 
+def post_ledger_provisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored ledger after the December 2019 provisions were written into it."""
+    return ledger.post_ledger_provisions(_src(spark, source_dir), new_location(spark, "provision_ledger"), DEFAULT)
+
+
+def provision_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The December 2019 provisions against the budget and the month before."""
+    return ledger.provision_variance(_src(spark, source_dir), DEFAULT)
+
+
 # Stored runs.
 
 

@@ -28,19 +28,21 @@ def join_allocations(allocations: DataFrame, lines: DataFrame) -> DataFrame:
     return allocations.join(lines.select("cert_id", "line_id"), ["cert_id", "line_id"], "right")
 
 
-def keep_unmatched_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+def keep_unmatched_join(left: DataFrame, right: DataFrame, on: str, present: DataFrame | None = None) -> DataFrame:
     """A left outer join on ``on``, written as an inner join plus the unmatched left rows.
 
     Adaptive execution splits a skewed key on either side of an inner join
     but only on the preserved side of an outer one; written this way, a key
     held by very many right rows is split too. The unmatched rows come from
     an anti join against the right side's distinct keys, which a partial
-    aggregate collapses before the shuffle. Columns: the left columns, then
+    aggregate collapses before the shuffle. Where ``right`` is costly,
+    ``present`` gives rows with the same keys. Columns: the left columns, then
     the right ones without ``on``.
     """
     extra = [c for c in right.columns if c != on]
     matched = left.join(right, on, "inner").select(*left.columns, *extra)
-    unmatched = left.join(right.select(on).where(F.col(on).isNotNull()).distinct(), on, "left_anti")
+    present = right if present is None else present
+    unmatched = left.join(present.select(on).where(F.col(on).isNotNull()).distinct(), on, "left_anti")
     filled = unmatched.select(*left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in extra])
     return matched.unionByName(filled)
 
@@ -56,7 +58,7 @@ def invoice_certificate_allocations(invoices: DataFrame, certs: DataFrame, alloc
     Invoices without certificates and certificates without allocations are
     kept with NULLs; certificates of no known invoice drop out.
     """
-    return keep_unmatched_join(invoices, certificate_allocations(certs, allocations), "invoice_id")
+    return keep_unmatched_join(invoices, certificate_allocations(certs, allocations), "invoice_id", present=certs)
 
 
 def ap_references(ap_documents: DataFrame) -> DataFrame:

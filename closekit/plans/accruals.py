@@ -47,7 +47,7 @@ from closekit.operators import (
 )
 from closekit.plans.context import subcontract_context
 from closekit.schemas import TOTAL_TYPE
-from closekit.sources import CloseSources, work_dir
+from closekit.sources import CloseSources, checkpointed
 
 ACCRUAL_DETAIL_COLUMNS = (
     "project_code",
@@ -123,13 +123,12 @@ class AccrualLookups:
         partitioned by their join keys first, so a stream's micro-batches
         scan the lookups without recomputing or shuffling them.
         """
-        work_dir(self.history.sparkSession)
         return AccrualLookups(
-            statuses=self.statuses.checkpoint(eager=True),
-            invoices=self.invoices.repartition("invoice_id").checkpoint(eager=True),
-            context=self.context.repartition("subcontract_id").checkpoint(eager=True),
-            history=self.history.checkpoint(eager=True),
-            cost_centers=self.cost_centers.checkpoint(eager=True),
+            statuses=checkpointed(self.statuses),
+            invoices=checkpointed(self.invoices.repartition("invoice_id")),
+            context=checkpointed(self.context.repartition("subcontract_id")),
+            history=checkpointed(self.history),
+            cost_centers=checkpointed(self.cost_centers),
         )
 
 
@@ -168,7 +167,11 @@ def accrual_lookups(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> Accr
 
 
 def qualifying_rows(
-    certificates: DataFrame, lookups: AccrualLookups, cfg: CloseConfig = CloseConfig(), close_only: bool = False
+    certificates: DataFrame,
+    lookups: AccrualLookups,
+    cfg: CloseConfig = CloseConfig(),
+    close_only: bool = False,
+    any_period: bool = False,
 ) -> DataFrame:
     """The accrual rows of given certificates, looked up in prepared lookups."""
     window = _period_window(cfg, close_only)
@@ -184,7 +187,9 @@ def qualifying_rows(
         "fx_rate",
         "has_vat",
     ).where(F.col("has_vat") == F.lit(cfg.vat_flag))
-    if window is None:
+    if any_period:
+        certs = certs.where(F.col("created_at").isNotNull())
+    elif window is None:
         certs = certs.where(F.lit(False))
     else:
         certs = certs.where(in_periods("created_at", *window))
@@ -200,15 +205,17 @@ def qualifying_rows(
     )
 
 
-def accrual_rows(src: CloseSources, cfg: CloseConfig = CloseConfig(), close_only: bool = False) -> DataFrame:
+def accrual_rows(
+    src: CloseSources, cfg: CloseConfig = CloseConfig(), close_only: bool = False, any_period: bool = False
+) -> DataFrame:
     """Qualifying accrual rows: one per certificate and cost center.
 
-    With ``close_only`` the creation period is the close period, otherwise
-    the configured range. Columns: the certificate's id, number, creation
+    With ``close_only`` the creation period is the close period, with
+    ``any_period`` any at all, otherwise one of the configured range. Columns: the certificate's id, number, creation
     and approval times, amount, rate and VAT flag; its invoice's issue time;
     status label; project, company and vendor context; and the cost center.
     """
-    return qualifying_rows(src.payment_certificates, accrual_lookups(src, cfg), cfg, close_only)
+    return qualifying_rows(src.payment_certificates, accrual_lookups(src, cfg), cfg, close_only, any_period)
 
 
 def _detail_projection(rows: DataFrame) -> DataFrame:

@@ -4,29 +4,39 @@ The ledger gains three amount columns, empty for existing rows. Filling
 them for a close period takes, per ledger row:
 
 - ``certificate_provision``: the total of the distinct accrual amounts
-  matched to the row (the figure of the ledger accruals report);
+  matched to the row (the figure of the ledger accruals report), 0 without any;
 - ``retention_provision``: the total open retention balance of the row's
-  company, project and period;
+  company, project and period, 0 without any;
 - ``cost_provision``: the accrued cost of the row's cost item, with each
   accrued certificate's local amount split over its cost centers by the
-  allocation shares, instead of repeated in full for each of them.
+  allocation shares, instead of repeated in full for each of them; NULL
+  where no cost was accrued.
 
 Amounts are rounded to whole units, half away from zero, as the columns
 hold no decimals.
+
+A stored ledger is a folder: ``loaded`` holds the ledger as first stored, and
+``posted`` one dataset per posting of a close period. Spark marks a dataset as
+finished in its last step, and readers take each period's latest finished
+posting, so a posting shows whole or not at all. Nothing is overwritten or
+deleted; every attempt writes to a name of its own.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closekit.config import CloseConfig
-from closekit.functions import key, local_amount, period_key, trimmed
+from closekit.config import CloseConfig, previous_period
+from closekit.functions import in_periods, key, local_amount, period_key, trimmed
 from closekit.operators import exclude_cost_centers
-from closekit.plans.accruals import accrual_amounts_from_rows, accrual_rows, close_ledger
+from closekit.plans.accruals import accrual_rows
 from closekit.plans.retentions import open_retentions
 from closekit.schemas import PROVISION_COLUMNS, PROVISION_TYPE, TOTAL_TYPE
-from closekit.sources import CloseSources
+from closekit.sources import CloseSources, checkpointed, finished_writes
 
 DEFAULT = CloseConfig()
 
@@ -62,90 +72,184 @@ def extend_ledger_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def cost_provisions(src: CloseSources, cfg: CloseConfig = DEFAULT, close_only: bool = False) -> DataFrame:
+def cost_provisions(src: CloseSources, cfg: CloseConfig = DEFAULT) -> DataFrame:
     """Accrued cost per company, project, cost item and creation period.
 
-    With ``close_only``, only the close period is computed.
-
     Each accrued certificate's local amount is divided over its cost centers in
     proportion to their shares in all of its distinct allocation rows, excluded
     cost centers included. So the parts of a certificate add up to its amount,
     however many lines it has, less what falls to excluded cost centers.
     """
-    return cost_provisions_from_rows(src, cfg, accrual_rows(src, cfg, close_only=close_only))
-
-
-def cost_provisions_from_rows(src: CloseSources, cfg: CloseConfig, rows: DataFrame) -> DataFrame:
-    """Cost provisions of given qualifying accrual rows."""
-    certs = (
-        rows.select(
-            "cert_id",
-            trimmed("company_id").alias("company_id"),
-            trimmed("project_code").alias("project_code"),
-            period_key("created_at").alias("period"),
-            local_amount("amount", "fx_rate").alias("amount_local"),
-        )
-        .distinct()
+    parts = cost_parts(src, accrual_rows(src, cfg)).where(F.col("all_shares").isNotNull())
+    return parts.groupBy("company_id", "project_code", "cost_item", "period").agg(
+        F.count(F.lit(1)).alias("allocations"), F.sum("cost").cast(TOTAL_TYPE).alias("cost_provision")
     )
+
+
+def cost_parts(src: CloseSources, rows: DataFrame) -> DataFrame:
+    """Qualifying accrual rows with the certificate's full amount and the cost center's part of it.
+
+    ``all_shares`` and ``cost`` are NULL where a certificate's shares add up to nothing.
+    """
+    certs = rows.select(
+        "cert_id",
+        trimmed("company_id").alias("company_id"),
+        trimmed("project_code").alias("project_code"),
+        trimmed("cost_center").alias("cost_item"),
+        period_key("created_at").alias("period"),
+        local_amount("amount", "fx_rate").alias("amount_local"),
+    ).distinct()
     # Repeated allocation rows count once. Both aggregates combine on the map
     # side first, so a certificate with very many allocation rows is reduced
     # to one row per cost center before it meets the certificates.
     shares = (
         src.line_allocations.distinct()
-        .groupBy("cert_id", trimmed("cost_center").alias("cost_center"))
+        .groupBy("cert_id", trimmed("cost_center").alias("cost_item"))
         .agg(F.sum("share_pct").alias("share"))
         .withColumn("all_shares", F.sum("share").over(Window.partitionBy("cert_id")))
+        .where(F.col("all_shares") != 0)
     )
-    kept = exclude_cost_centers(shares, cfg.excluded_cost_centers).where(F.col("all_shares") != 0)
-    allocated = certs.join(kept, "cert_id").select(
-        "company_id",
-        "project_code",
-        F.col("cost_center").alias("cost_item"),
-        "period",
-        (F.col("amount_local") * F.col("share") / F.col("all_shares")).cast(TOTAL_TYPE).alias("cost"),
+    cost = (F.col("amount_local") * F.col("share") / F.col("all_shares")).cast(TOTAL_TYPE)
+    return certs.join(shares, ["cert_id", "cost_item"], "left").withColumn("cost", cost)
+
+
+def _whole(total: Column) -> Column:
+    return F.round(total, 0).cast(PROVISION_TYPE)
+
+
+def with_provisions(src: CloseSources, cfg: CloseConfig, ledger: DataFrame, first: str, last: str) -> DataFrame:
+    """Ledger rows posted from period ``first`` to ``last`` with their three provisions.
+
+    ``ledger`` may carry any further columns; provision columns it has already
+    are replaced. Every figure is first totalled per ledger key in key form, so
+    a row meets at most one figure per column and none is multiplied. The cost
+    and certificate figures come from one pass over the certificates.
+    """
+    by_item = ["_company", "_project", "_item", "_posted"]
+    amount = ["company_id", "project_code", "cost_item", "period", "amount_local"]
+    figures = (
+        cost_parts(src, accrual_rows(src, cfg).where(in_periods("created_at", first, last)))
+        .groupBy(*amount)  # Equal amounts of different certificates count once.
+        .agg(F.sum("cost").alias("cost"))
+        .groupBy(
+            key("company_id").alias("_company"),
+            key("project_code").alias("_project"),
+            key("cost_item").alias("_item"),
+            F.col("period").alias("_posted"),
+        )
+        .agg(_whole(F.sum("cost")).alias("_cost"), _whole(F.sum("amount_local")).alias("_certificates"))
     )
-    return allocated.groupBy("company_id", "project_code", "cost_item", "period").agg(
-        F.count(F.lit(1)).alias("allocations"), F.sum("cost").cast(TOTAL_TYPE).alias("cost_provision")
+    balance = F.col("withheld_local") - F.col("returned_local")
+    retained = (
+        open_retentions(src, cfg)
+        .groupBy(key("company_id").alias("_company"), key("project_code").alias("_project"), F.col("period").alias("_period"))
+        .agg(_whole(F.sum(balance)).alias("_retentions"))
+    )
+    provisions = {c.lower() for c in PROVISION_COLUMNS}
+    keyed = ledger.select(
+        F.struct(*[c for c in ledger.columns if c.lower() not in provisions]).alias("_row"),
+        key("company_id").alias("_company"),
+        key("project_code").alias("_project"),
+        key("cost_item").alias("_item"),
+        F.col("posting_period").alias("_posted"),
+        F.col("period").alias("_period"),
+    )
+    none = F.lit(0).cast(PROVISION_TYPE)
+    return (
+        keyed.join(figures, by_item, "left")
+        .join(retained, ["_company", "_project", "_period"], "left")
+        .select(
+            "_row.*",
+            F.col("_cost").alias("cost_provision"),
+            F.coalesce("_certificates", none).alias("certificate_provision"),
+            F.coalesce("_retentions", none).alias("retention_provision"),
+        )
     )
 
 
 def fill_ledger_provisions(src: CloseSources, cfg: CloseConfig = DEFAULT) -> DataFrame:
-    """The close period's ledger rows with their three provision columns filled.
+    """The close period's ledger rows, with every column they are stored with, and their provisions."""
+    stored = src.stored("provision_ledger")
+    _check_new(stored.columns)
+    period = cfg.close_period
+    return with_provisions(src, cfg, stored.where(F.col("posting_period") == F.lit(period)), period, period)
+
 
-    Every figure is first totalled per ledger key in key form, so a ledger
-    row meets at most one figure per column and no row is multiplied; rows
-    without a figure keep NULL in that column. The certificate and cost
-    figures come from the same close-period accrual rows, which Spark
-    computes once and reuses (identical exchanges are shared).
+def store_ledger(ledger: DataFrame, location: str) -> None:
+    """Store a ledger at ``location``, with empty provision columns where it lacks them.
+
+    Does nothing if a ledger is stored there already.
     """
-    _check_new(src.stored("provision_ledger").columns)
-    ledger = close_ledger(src, cfg)
-    rows = accrual_rows(src, cfg, close_only=True)
-
-    def whole(c: str) -> Column:
-        return F.round(F.sum(c), 0).cast(PROVISION_TYPE)
-
-    cert = (
-        accrual_amounts_from_rows(rows)
-        .groupBy(key("company_id").alias("_c"), key("project_code").alias("_p"), key("cost_center").alias("_i"),
-                 F.col("created_period").alias("posting_period"))
-        .agg(whole("amount_local").alias("certificate_provision"))
-    )
-    cost = (
-        cost_provisions_from_rows(src, cfg, rows)
-        .groupBy(key("company_id").alias("_c"), key("project_code").alias("_p"), key("cost_item").alias("_i"),
-                 F.col("period").alias("posting_period"))
-        .agg(whole("cost_provision").alias("cost_provision"))
-    )
-    ret = (
-        open_retentions(src, cfg)
-        .groupBy(key("company_id").alias("_c"), key("project_code").alias("_p"), "period")
-        .agg(whole(F.col("withheld_local") - F.col("returned_local")).alias("retention_provision"))
+    loaded = os.path.join(location, "loaded")
+    if finished_writes(ledger.sparkSession, loaded):
+        return
+    present = {c.lower() for c in ledger.columns}
+    missing = {c: F.lit(None).cast(PROVISION_TYPE) for c in PROVISION_COLUMNS if c not in present}
+    ledger.withColumns(missing).write.parquet(os.path.join(loaded, uuid.uuid4().hex))
+
+
+def _postings(spark: SparkSession, location: str) -> dict[str, str]:
+    """The latest finished posting of each posted period, named by its number and attempt."""
+    return dict(name.split("-", 1) for name in finished_writes(spark, os.path.join(location, "posted")))
+
+
+def read_ledger(spark: SparkSession, location: str) -> DataFrame:
+    """The whole stored ledger, every period with its latest provisions."""
+    folder = os.path.join(location, "loaded")
+    loaded = spark.read.parquet(os.path.join(folder, finished_writes(spark, folder)[0]))
+    postings = _postings(spark, location)
+    if not postings:
+        return loaded
+    folders = [os.path.join(location, "posted", f"{period}-{name}") for period, name in postings.items()]
+    posted = spark.read.schema(loaded.schema).parquet(*folders)
+    untouched = F.col("posting_period").isNull() | ~F.col("posting_period").isin(list(postings))
+    return loaded.where(untouched).unionByName(posted)
+
+
+def post_ledger_provisions(src: CloseSources, location: str, cfg: CloseConfig = DEFAULT) -> DataFrame:
+    """Write the close period's provisions into the ledger stored at ``location``.
+
+    The first posting stores the ledger of ``src`` there. Only rows posted in
+    the close period change. They are written beside the present ones and count
+    once they are complete, so a rerun, also after a stop, gives the same
+    ledger. Returns the whole stored ledger. Run one posting at a time.
+    """
+    spark, period = src.spark, cfg.close_period
+    store_ledger(src.stored("provision_ledger"), location)
+    ledger = read_ledger(spark, location)
+    filled = with_provisions(src, cfg, ledger.where(F.col("posting_period") == F.lit(period)), period, period)
+    number = int(_postings(spark, location).get(period, "0").split("-")[0]) + 1
+    name = f"{period}-{number:08d}-{uuid.uuid4().hex}"
+    filled.select(*ledger.columns).write.parquet(os.path.join(location, "posted", name))
+    return read_ledger(spark, location)
+
+
+def provision_variance(src: CloseSources, cfg: CloseConfig = DEFAULT) -> DataFrame:
+    """The close period's provisions against the budget and the month before.
+
+    A ledger row's previous provisions are those of the row with the same
+    company, project and cost item posted a month earlier, the one with the
+    highest period if there are several. Both months are filled in one pass and
+    held, since each row is needed as itself and as another's predecessor.
+    """
+    before, now = previous_period(cfg.close_period), cfg.close_period
+    ledger = src.provision_ledger
+    both = checkpointed(with_provisions(src, cfg, ledger.where(F.col("posting_period").isin(before, now)), before, now))
+    keys = {"_company": key("company_id"), "_project": key("project_code"), "_item": key("cost_item")}
+    previous = (
+        both.where(F.col("posting_period") == F.lit(before))
+        .groupBy(*[c.alias(name) for name, c in keys.items()])
+        .agg(F.max(F.struct("period", *PROVISION_COLUMNS)).alias("_previous"))
     )
-    keyed = ledger.withColumns({"_c": key("company_id"), "_p": key("project_code"), "_i": key("cost_item")})
-    out = (
-        keyed.join(cost, ["_c", "_p", "_i", "posting_period"], "left")
-        .join(cert, ["_c", "_p", "_i", "posting_period"], "left")
-        .join(ret, ["_c", "_p", "period"], "left")
+    kinds = [c.removesuffix("_provision") for c in PROVISION_COLUMNS]
+    return (
+        both.where(F.col("posting_period") == F.lit(now))
+        .withColumns(keys)
+        .join(previous, list(keys), "left")
+        .select(
+            *[c for c in ledger.columns if c != "loaded_at"],
+            *PROVISION_COLUMNS,
+            *[(F.col(f"{k}_provision") - F.col("budget_amount")).alias(f"{k}_over_budget") for k in kinds],
+            *[(F.col(f"{k}_provision") - F.col(f"_previous.{k}_provision")).alias(f"{k}_change") for k in kinds],
+        )
     )
-    return out.select(*src.provision_ledger.columns, *PROVISION_COLUMNS)

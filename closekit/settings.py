@@ -12,6 +12,11 @@ from __future__ import annotations
 # Parquet splits per task; matches the advisory shuffle partition size.
 PARTITION_BYTES = "256m"
 
+# A month's certificates pass their ids to the scans of history and allocations
+# as a bloom filter, so that only their rows are shuffled. Spark builds it from
+# sources up to this size; its default of 10 MB is below any large close.
+FILTER_SOURCE_BYTES = "1t"
+
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -28,6 +33,8 @@ def session_settings(shuffle_partitions: int, checkpoint_dir: str | None = None)
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": PARTITION_BYTES,
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": FILTER_SOURCE_BYTES,
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
