@@ -69,7 +69,7 @@ def ap_references(ap_documents: DataFrame) -> DataFrame:
 
 def match_ap_documents(invoices: DataFrame, ap_documents: DataFrame) -> DataFrame:
     """Invoices whose folio matches at least one AP document reference."""
-    refs = ap_references(ap_documents).select("ref_key")
+    refs = ap_references(ap_documents).select("ref_key").distinct()
     return invoices.join(refs, key(invoices["folio"]) == refs["ref_key"], "left_semi")
 
 
@@ -80,7 +80,7 @@ def join_certificate_status(certs: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def match_status_history(certs: DataFrame, history: DataFrame) -> DataFrame:
     """Certificates whose current status appears in their own history."""
-    return certs.join(history.select("cert_id", "status_id"), ["cert_id", "status_id"], "left_semi")
+    return certs.join(history.select("cert_id", "status_id").distinct(), ["cert_id", "status_id"], "left_semi")
 
 
 def join_subcontracts(subcontracts: DataFrame, legal_entities: DataFrame, units: DataFrame) -> DataFrame:

@@ -44,7 +44,12 @@ def group_keys(df: DataFrame, keys, output) -> DataFrame:
 
 
 def order_by_position(df: DataFrame, position: int = 2) -> DataFrame:
-    """Sort ascending by the column at ``position`` (from 1), NULLs first."""
+    """Sort ascending by the column at ``position`` (from 1), NULLs first.
+
+    Ties are sorted by the other columns, so that the rows of one very frequent
+    value can be spread over several tasks.
+    """
     if not 1 <= position <= len(df.columns):
         raise IndexError(f"position {position} is outside the {len(df.columns)} columns")
-    return df.orderBy(F.col(f"`{df.columns[position - 1]}`").asc_nulls_first())
+    first = df.columns[position - 1]
+    return df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in (first, *[c for c in df.columns if c != first])])

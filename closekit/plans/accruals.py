@@ -67,6 +67,10 @@ ACCRUAL_DETAIL_COLUMNS = (
     "cost_center",
 )
 
+# Parts that a stream deals each subcontract's certificates to, so that one
+# subcontract holding a large share of them does not sit in one task.
+_SLICES = 16
+
 ACCRUAL_AMOUNT_COLUMNS = ("company_id", "project_code", "cost_center", "created_period", "amount_local")
 
 
@@ -121,12 +125,15 @@ class AccrualLookups:
         Checkpointed data keeps its partitioning: the certificate-keyed
         lookups stay partitioned by certificate, and invoices and context are
         partitioned by their join keys first, so a stream's micro-batches
-        scan the lookups without recomputing or shuffling them.
+        scan the lookups without recomputing or shuffling them. Adaptive
+        execution, which splits skewed joins, does not run in streams, so the
+        context is repeated per slice and certificates meet it by slice.
         """
+        sliced = self.context.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
         return AccrualLookups(
             statuses=checkpointed(self.statuses),
             invoices=checkpointed(self.invoices.repartition("invoice_id")),
-            context=checkpointed(self.context.repartition("subcontract_id")),
+            context=checkpointed(sliced.repartition("subcontract_id", "slice")),
             history=checkpointed(self.history),
             cost_centers=checkpointed(self.cost_centers),
         )
@@ -195,7 +202,11 @@ def qualifying_rows(
         certs = certs.where(in_periods("created_at", *window))
     certs = certs.join(lookups.statuses, "status_id")
     certs = certs.join(lookups.invoices, "invoice_id").where(period_key("created_at") != period_key("issued_at"))
-    certs = certs.join(lookups.context, "subcontract_id")
+    if "slice" in lookups.context.columns:
+        certs = certs.withColumn("slice", F.pmod(F.xxhash64("cert_id"), F.lit(_SLICES)).cast("int"))
+        certs = certs.join(lookups.context, ["subcontract_id", "slice"]).drop("slice")
+    else:
+        certs = certs.join(lookups.context, "subcontract_id")
     with_history = (
         certs.join(lookups.history, "cert_id").where(F.array_contains("statuses", F.col("status_id"))).drop("statuses")
     )

@@ -128,7 +128,7 @@ def retentions_without_ledger(src: CloseSources, cfg: CloseConfig = CloseConfig(
         key("company_id").alias("_l_company"),
         key("project_code").alias("_l_project"),
         F.col("period").alias("_l_period"),
-    )
+    ).distinct()
     cond = [
         key(retentions["company_id"]) == ledger["_l_company"],
         key(retentions["project_code"]) == ledger["_l_project"],

@@ -30,7 +30,7 @@ from closekit.operators import ap_references, distinct_rows, status_ids
 from closekit.plans.accruals import accrual_amounts_from_rows, accrual_lookups, qualifying_rows
 from closekit.plans.retentions import open_subcontracts, retention_projection
 from closekit.schemas import SCHEMAS
-from closekit.sources import CloseSources, conform, work_dir
+from closekit.sources import CloseSources, checkpointed, conform
 
 DEFAULT = CloseConfig()
 
@@ -100,16 +100,20 @@ def open_retentions_stream_frame(src: CloseSources, certificates: DataFrame, cfg
         .select("subcontract_id", period_key("created_at").alias("period"))
         .dropDuplicates(["subcontract_id", "period"])
     )
-    work_dir(src.spark)
-    open_now = open_subcontracts(src, cfg).checkpoint(eager=True)
+    open_now = checkpointed(open_subcontracts(src, cfg))
     rows = certs.join(open_now, "subcontract_id")
     return distinct_rows(retention_projection(rows))
 
 
 def invoice_ap_match_stream_frame(invoices: DataFrame, ap_documents: DataFrame) -> DataFrame:
-    """Invoices matched by a stream of AP documents, each invoice once."""
+    """Invoices matched by a stream of AP documents, each invoice once.
+
+    The invoices are held partitioned by their folio's key, so each micro-batch
+    shuffles its own documents only.
+    """
     refs = ap_references(ap_documents).select("ref_key")
     inv = invoices.select("invoice_id", "folio", "issued_at", key("folio").alias("ref_key"))
+    inv = checkpointed(inv.where("ref_key IS NOT NULL").repartition("ref_key"))
     return refs.join(inv, "ref_key").select("invoice_id", "folio", "issued_at").dropDuplicates(["invoice_id"])
 
 

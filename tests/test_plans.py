@@ -9,7 +9,9 @@ from contextlib import redirect_stdout
 import pytest
 
 from closekit.config import CloseConfig
+from closekit.operators import invoice_certificate_allocations
 from closekit.plans import accruals, quality, retentions, summaries
+from closekit.settings import session_settings
 from closekit.sources import load_sources
 
 CFG = CloseConfig()
@@ -74,3 +76,31 @@ def test_scans_read_only_needed_columns(src):
 def test_dimensions_are_broadcast(src):
     plan = plan_text(accruals.accrual_detail(src, CFG))
     assert "BroadcastHashJoin" in plan
+
+
+def test_history_and_allocations_are_cut_to_the_months_certificates(spark, data_dir):
+    """With tables too large to broadcast, both scans drop other certificates' rows before the shuffle."""
+    changed = {
+        "spark.sql.autoBroadcastJoinThreshold": "10k",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+        **{k: v for k, v in session_settings(8).items() if "bloomFilter" in k},
+    }
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        src = load_sources(spark, os.path.join(data_dir, "sf0.01"))
+        plan = accruals.accrual_rows(src, CFG, close_only=True)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    filters = [line for line in plan.splitlines() if "might_contain" in line and "cert_id" in line]
+    assert len(filters) == 2
+
+
+def test_invoice_chain_reads_the_allocations_twice_only(spark, data_dir):
+    src = load_sources(spark, os.path.join(data_dir, "sf0.001"))
+    df = invoice_certificate_allocations(src.invoices, src.payment_certificates, src.line_allocations)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "share_pct" in line for line in plan.splitlines()) == 2

@@ -72,3 +72,17 @@ def test_hot_subcontract_is_split_and_nothing_is_lost(skew_session):
     amounts = accruals.accrual_amounts(src, CFG).collect()
     assert len(amounts) == 7
     assert retentions.open_retentions(src, CFG).count() == 2
+
+
+def test_stream_lookups_spread_one_subcontract_over_slices(spark):
+    many = [certificate(cert_id=i, amount=Decimal(i)) for i in range(1, 41)]
+    src = sources(
+        spark,
+        payment_certificates=many,
+        line_allocations=[(i, 1, "05150", Decimal("100"), Decimal("1")) for i in range(1, 41)],
+        status_history=[(i, 1, TS(2019, 12, 15), TS(2019, 12, 15), "usr01") for i in range(1, 41)],
+    )
+    held = accruals.accrual_lookups(src, CFG).held()
+    assert held.context.select("slice").distinct().count() > 1
+    rows = accruals.qualifying_rows(src.payment_certificates, held, CFG)
+    assert sorted(r["cert_id"] for r in rows.collect()) == list(range(1, 41))
