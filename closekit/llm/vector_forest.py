@@ -79,6 +79,20 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, each place's smallest place of its group, after the groups of every ``a`` and ``b`` are joined."""
+    while True:
+        one, two = root[a], root[b]
+        apart = one != two
+        if not apart.any():
+            return root
+        a, b, one, two = a[apart], b[apart], one[apart], two[apart]
+        root = root.copy()
+        np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, forest: Forest = Forest()) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``min_cosine``.
 
@@ -90,8 +104,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, forest: Forest =
 
     The cosine of every reported link is exact, in double precision. A pair is
     missed only if no tree brings it into one leaf. Equal vectors are one row with a
-    count while the forest runs, and a leaf reports sums and a star of links instead
-    of pairs. A leaf above ``block_rows`` is compared block by block in separate tasks.
+    count while the forest runs, and a leaf reports sums and the smallest vector of each
+    of its linked groups instead of pairs. A leaf above ``block_rows`` is compared block by block in separate tasks.
     """
     sound = (
         F.col("label").isNotNull()
@@ -128,7 +142,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, forest: Forest =
 
 
 def _link_in_leaves(alike: DataFrame, most: int, min_cosine: float, forest: Forest) -> DataFrame:
-    """``node``, ``links`` (a share of its linked vectors), ``least`` (a node to reach) for each leaf."""
+    """``node``, ``links`` (a share of its linked vectors), ``least`` (the smallest node it reaches there) for each leaf."""
     spark = alike.sparkSession
     levels = max(0, math.ceil(math.log2(max(1, most) / forest.leaf_rows)))
     levels = min(levels, int(math.log2(forest.sample_rows)) - 3)
@@ -184,7 +198,7 @@ def _link_in_leaves(alike: DataFrame, most: int, min_cosine: float, forest: Fore
         unit = _unit(group["embedding"])
         node, copies, own_block = (group[c].to_numpy() for c in ("node", "copies", "own"))
         leaf, one, two = (int(group[c].iloc[0]) for c in ("leaf", "one", "two"))
-        links, least = np.zeros(len(node), dtype=np.int64), node.copy()
+        links, root = np.zeros(len(node), dtype=np.int64), np.arange(len(node))
         leaves = [frozenset(x) for x in group["leaves"]]
         for start in range(0, len(node), 512):
             near = unit[start : start + 512] @ unit.T >= min_cosine
@@ -198,9 +212,9 @@ def _link_in_leaves(alike: DataFrame, most: int, min_cosine: float, forest: Fore
             a, b = a[first], b[first]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
-            np.minimum.at(least, b, node[a])
+            root = _joined(root, a, b)
         kept = links > 0
-        return pd.DataFrame({"node": node[kept], "links": links[kept], "least": least[kept]})
+        return pd.DataFrame({"node": node[kept], "links": links[kept], "least": node[root[kept]]})
 
     return tasks.select("label", "leaf", "one", "two", "own", "node", "copies", "embedding", "leaves").groupBy(
         "label", "leaf", "one", "two"
