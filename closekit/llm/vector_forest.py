@@ -20,58 +20,98 @@ from closekit.sources.staging import checkpointed
 class Forest:
     """How vectors are dealt to leaves.
 
-    Trees are fitted on at most ``sample_rows`` vectors. A node splits at its
-    sample's median along a random direction; vectors within the ``spill`` share
-    of the sample around the median go to both sides. Splitting goes on until a
-    leaf is expected to hold ``leaf_rows`` of the vectors to index.
+    Trees are fitted on at most ``sample_rows`` vectors. A node is cut across the best
+    of ``tries`` random directions, and vectors near the cut go to both sides: two
+    vectors just close enough to be linked lie ``margin`` times their usual distance
+    along a direction apart before the cut can part them. A node stays whole when it is
+    expected to hold ``leaf_rows`` vectors of a label or fewer, or when no cut leaves
+    less than the share ``worth`` of its comparisons, as in a dense group.
     """
 
     trees: int = 8
     leaf_rows: int = 800
-    spill: float = 0.15
+    margin: float = 1.0
+    worth: float = 0.8
+    tries: int = 4
     sample_rows: int = 20_000
     block_rows: int = 3_000
     seed: int = 7
 
 
-def fit_trees(sample: np.ndarray, levels: int, forest: Forest) -> list[list[tuple[np.ndarray, float, float]]]:
-    """Per tree, its nodes in heap order: direction, and the bounds of the overlap around the median."""
+# Direction, highest place that goes left, lowest place that goes right, left and right node; None for a leaf.
+Node = tuple[np.ndarray, float, float, int, int] | None
+
+
+def fit_trees(sample: np.ndarray, labels: np.ndarray, rows: int, min_cosine: float, forest: Forest) -> list[list[Node]]:
+    """The nodes of every tree for ``rows`` vectors of which ``sample`` is a part, the root first."""
     rng = np.random.default_rng(forest.seed)
+    half = forest.margin * math.sqrt(max(0.0, 2 - 2 * min_cosine) / sample.shape[1]) / 2
+    codes = np.unique(labels, return_inverse=True)[1]
     trees = []
     for _ in range(forest.trees):
-        nodes = []
-        members = [sample]
-        for _ in range(levels):
-            below = []
-            for rows in members:
-                direction = rng.standard_normal(sample.shape[1])
-                along = rows @ direction
-                low, mid, high = (
-                    np.quantile(along, [0.5 - forest.spill / 2, 0.5, 0.5 + forest.spill / 2]) if len(rows) else (0, 0, 0)
-                )
-                nodes.append((direction, float(low), float(high)))
-                # A part too small to split again keeps its parent's rows as the guide.
-                left, right = rows[along <= mid], rows[along > mid]
-                below += [part if len(part) >= 8 else rows for part in (left, right)]
-            members = below
+        nodes: list[Node] = [None]
+        todo = [(0, np.arange(len(sample)))]
+        while todo:
+            at, members = todo.pop()
+            # Too few vectors of the sample say nothing about a cut.
+            if len(members) < 16 or np.bincount(codes[members]).max() * rows <= forest.leaf_rows * len(sample):
+                continue
+            share, direction, low, high = min(
+                (_best_cut(sample[members], rng.standard_normal(sample.shape[1]), half) for _ in range(forest.tries)), key=lambda c: c[0]
+            )
+            if share > forest.worth:
+                continue
+            along = sample[members] @ direction
+            nodes[at] = (direction, high, low, len(nodes), len(nodes) + 1)
+            todo += [(len(nodes), members[along <= high]), (len(nodes) + 1, members[along >= low])]
+            nodes += [None, None]
+        if len(nodes) == 1:
+            # One leaf holds every pair, so other trees add nothing.
+            return [nodes]
         trees.append(nodes)
     return trees
 
 
-def leaves_of(vectors: np.ndarray, nodes: list[tuple[np.ndarray, float, float]]) -> Iterator[tuple[int, np.ndarray]]:
+def _best_cut(rows: np.ndarray, direction: np.ndarray, half: float) -> tuple[float, np.ndarray, float, float]:
+    """The share of comparisons left by the best cut across ``direction``, its unit vector and the cut's margins."""
+    direction = direction / np.linalg.norm(direction)
+    along = np.sort(rows @ direction)
+    cuts = np.quantile(along, np.linspace(0.1, 0.9, 17))
+    left = np.searchsorted(along, cuts + half, side="right") / len(along)
+    right = 1 - np.searchsorted(along, cuts - half, side="left") / len(along)
+    share = left**2 + right**2
+    best = int(share.argmin())
+    return float(share[best]), direction, float(cuts[best] - half), float(cuts[best] + half)
+
+
+def leaves_of(vectors: np.ndarray, nodes: list[Node]) -> Iterator[tuple[int, np.ndarray]]:
     """The leaves that ``vectors`` reach in one tree, each with the positions that reach it."""
     stack = [(0, np.arange(len(vectors)))]
     while stack:
         at, rows = stack.pop()
         if not len(rows):
             continue
-        if at >= len(nodes):
+        if nodes[at] is None:
             yield at, rows
             continue
-        direction, low, high = nodes[at]
+        direction, high, low, left, right = nodes[at]
         along = vectors[rows] @ direction
-        stack.append((2 * at + 1, rows[along <= high]))
-        stack.append((2 * at + 2, rows[along >= low]))
+        stack.append((left, rows[along <= high]))
+        stack.append((right, rows[along >= low]))
+
+
+def _earlier(leaves: pd.Series, leaf: int) -> np.ndarray:
+    """Which leaves before ``leaf`` each row reaches, as bits, 64 leaves a line, the fullest first."""
+    flat = np.concatenate(leaves.to_numpy())
+    row = np.repeat(np.arange(len(leaves)), leaves.map(len))
+    before = flat < leaf
+    _, code, count = np.unique(flat[before], return_inverse=True, return_counts=True)
+    place = np.empty(len(count), dtype=np.int64)
+    place[np.argsort(-count, kind="stable")] = np.arange(len(count))
+    row, code = row[before][count[code] > 1], place[code[count[code] > 1]]
+    bits = np.zeros((code.max(initial=-1) // 64 + 1, len(leaves)), dtype=np.uint64)
+    np.bitwise_or.at(bits, (code // 64, row), np.uint64(1) << (code % 64).astype(np.uint64))
+    return bits
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -118,11 +158,10 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, forest: Forest =
     alike = checkpointed(
         rows.where("sound").groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    counted = alike.groupBy("label", F.size("embedding").alias("width")).count()
-    widths = {r["width"]: r["most"] for r in counted.groupBy("width").agg(F.max("count").alias("most")).collect()}
+    counted = alike.groupBy(F.size("embedding").alias("width")).count()
     found = None
-    for width, most in sorted(widths.items()):
-        part = _link_in_leaves(alike.where(F.size("embedding") == width), most, min_cosine, forest)
+    for width, count in sorted(map(tuple, counted.collect())):
+        part = _link_in_leaves(alike.where(F.size("embedding") == width), count, min_cosine, forest)
         found = part if found is None else found.unionByName(part)
     plain = rows.select("vec_id", "label", "embedding", "sound")
     if found is None:
@@ -141,13 +180,11 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, forest: Forest =
     return linked.unionByName(alone)
 
 
-def _link_in_leaves(alike: DataFrame, most: int, min_cosine: float, forest: Forest) -> DataFrame:
+def _link_in_leaves(alike: DataFrame, count: int, min_cosine: float, forest: Forest) -> DataFrame:
     """``node``, ``links`` (a share of its linked vectors), ``least`` (the smallest node it reaches there) for each leaf."""
     spark = alike.sparkSession
-    levels = max(0, math.ceil(math.log2(max(1, most) / forest.leaf_rows)))
-    levels = min(levels, int(math.log2(forest.sample_rows)) - 3)
-    picked = alike.select("embedding").orderBy(F.xxhash64("node")).limit(forest.sample_rows).toPandas()
-    trees = spark.sparkContext.broadcast(fit_trees(_unit(picked["embedding"]), levels, forest))
+    picked = alike.select("embedding", "label").orderBy(F.xxhash64("node")).limit(forest.sample_rows).toPandas()
+    trees = spark.sparkContext.broadcast(fit_trees(_unit(picked["embedding"]), picked["label"].to_numpy(), count, min_cosine, forest))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,17 +236,17 @@ def _link_in_leaves(alike: DataFrame, most: int, min_cosine: float, forest: Fore
         node, copies, own_block = (group[c].to_numpy() for c in ("node", "copies", "own"))
         leaf, one, two = (int(group[c].iloc[0]) for c in ("leaf", "one", "two"))
         links, root = np.zeros(len(node), dtype=np.int64), np.arange(len(node))
-        leaves = [frozenset(x) for x in group["leaves"]]
+        earlier = _earlier(group["leaves"], leaf)
         for start in range(0, len(node), 512):
-            near = unit[start : start + 512] @ unit.T >= min_cosine
+            near = unit[start : start + 512] @ unit[start:].T >= min_cosine
             if one != two:
-                near &= own_block[start : start + 512, None] != own_block[None, :]
+                near &= own_block[start : start + 512, None] != own_block[None, start:]
             a, b = np.nonzero(near)
-            a += start
-            a, b = a[a < b], b[a < b]
+            a, b = a[a < b] + start, b[a < b] + start
             # A pair that shares several leaves counts in the first of them alone.
-            first = np.fromiter((min(leaves[i] & leaves[j]) == leaf for i, j in zip(a, b)), bool, len(a))
-            a, b = a[first], b[first]
+            for bits in earlier:
+                new = (bits[a] & bits[b]) == 0
+                a, b = a[new], b[new]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             root = _joined(root, a, b)
