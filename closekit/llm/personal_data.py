@@ -175,9 +175,11 @@ def personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
 
 
 def _masked(text: str, spans: list[dict]) -> str:
+    """``text`` with every span replaced; spans that overlap go as one, marked by the first of them."""
     out, done = [], 0
     for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
         if s["start"] < done:
+            done = max(done, s["end"])
             continue
         word = text[s["start"] : s["end"]]
         mark = {"remove": "", "generalise": "<NUMBER>" if word.isdigit() else "<NAME>" if word[0].isupper() else "<WORD>"}
@@ -189,7 +191,7 @@ def _masked(text: str, spans: list[dict]) -> str:
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """Replace personal data in ``text`` by its kind, and revealing words by their class or nothing.
 
-    All rows and columns stay; of overlapping spans the first is replaced.
+    All rows and columns stay; overlapping spans are replaced as one, by the kind of the first.
     """
     found = personal_data(docs, disclosure).where("size(revealing) > 0").select("doc", "revealing").dropDuplicates(["doc"])
     key, more = unused_name(docs, "key"), unused_name(docs, "more")
