@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -35,12 +36,13 @@ class Disclosure:
     ``near_words`` on either side of a value are its context. A word's disclosure is
     the part of the value's information that the word carries: 1 if it stands near that
     value alone, 0 if it says nothing. From ``generalise`` on a word is replaced by its
-    class, from ``remove`` on it is cut. It counts only when seen in ``least_contexts``
-    different contexts, so copies of one text prove nothing.
+    class, from ``remove`` on it is cut. Most values are too rare to prove that a word
+    belongs to them, so a word counts if it goes with values of that kind more often
+    than chance explains. Chance alone is expected to let ``by_chance`` words through.
     """
 
     near_words: int = 8
-    least_contexts: int = 3
+    by_chance: float = 1.0
     generalise: float = 0.85
     remove: float = 0.95
 
@@ -81,8 +83,8 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(found)]
 
 
-def _contexts(text: str, spans: list[tuple[int, int, str]], near: int) -> Iterator[tuple[int, str, int, int, int]]:
-    """For each protected value: its hash, and the words around it with place and a hash of all of them."""
+def _contexts(text: str, spans: list[tuple[int, int, str]], near: int) -> Iterator[tuple[int, str, str, int, int]]:
+    """For each protected value: its hash and kind, and the words around it with their places."""
     taken = [(s, e) for s, e, _ in spans]
     for start, end, kind in spans:
         # Words longer than this many signs are cut off at the edge of the view.
@@ -91,9 +93,8 @@ def _contexts(text: str, spans: list[tuple[int, int, str]], near: int) -> Iterat
         after = [m for _, m in zip(range(near), _WORD.finditer(text, end, end + reach))]
         words = [m for m in (*before, *after) if not any(s < m.end() and m.start() < e for s, e in taken)]
         value = xxhash.xxh64_intdigest(f"{kind}:{text[start:end].lower()}".encode()) - (1 << 63)
-        around = xxhash.xxh64_intdigest(" ".join(m[0].lower() for m in words).encode()) - (1 << 63)
         for m in words:
-            yield value, m[0].lower(), m.start(), m.end(), around
+            yield value, kind, m[0].lower(), m.start(), m.end()
 
 
 def _scan(near: int):
@@ -103,25 +104,26 @@ def _scan(near: int):
             for text in batch.column("text").to_pylist():
                 found = base_spans(text or "")
                 spans.append([{"kind": k, "start": s, "end": e} for s, e, k in found])
-                near_by.append([dict(zip(("value", "word", "start", "end", "around"), c)) for c in _contexts(text or "", found, near)])
-            kept = [batch.column(c) for c in ("doc_id", "doc")]
+                near_by.append([dict(zip(("value", "of", "word", "start", "end"), c)) for c in _contexts(text or "", found, near)])
+            kept = [batch.column(c) for c in ("doc_id", "doc", "copy")]
             kinds = (
                 pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])),
-                pa.list_(pa.struct([("value", pa.int64()), ("word", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("around", pa.int64())])),
+                pa.list_(pa.struct([("value", pa.int64()), ("of", pa.string()), ("word", pa.string()), ("start", pa.int32()), ("end", pa.int32())])),
             )
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(spans, kinds[0]), pa.array(near_by, kinds[1])], ["doc_id", "doc", "spans", "near"]
+                [*kept, pa.array(spans, kinds[0]), pa.array(near_by, kinds[1])], ["doc_id", "doc", "copy", "spans", "near"]
             )
 
     return run
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts each word stands, added up within the task as far as memory allows."""
+    """In how many texts each word stands, each counted ``times``, added up within the task as far as memory allows."""
     counts: Counter = Counter()
     for batch in batches:
-        for text in batch.column("text"):
-            counts.update(set(_WORD.findall((text.as_py() or "").lower())))
+        for text, times in zip(batch.column("text"), batch.column("times").to_pylist()):
+            words = set(_WORD.findall((text.as_py() or "").lower()))
+            counts.update(words if times == 1 else dict.fromkeys(words, times))
             if len(counts) > 300_000:
                 yield pa.RecordBatch.from_pydict({"word": pa.array(counts), "n": pa.array(counts.values(), pa.int64())})
                 counts.clear()
@@ -137,25 +139,26 @@ def personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
     numbers, and ``revealing``, the like for words of kind ``generalise`` or
     ``remove``. NULL and empty texts have none.
 
-    How much a word reveals is estimated from all texts: in how many the word stands,
-    and in how many different contexts it stands by the value.
+    How much a word reveals is estimated from all different texts: in how many the word
+    stands, in how many it stands by the value, and in how many by any value of its kind.
+    Copies of a text count once.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
-    span, near = "struct<kind:string,start:int,end:int>", "struct<value:long,word:string,start:int,end:int,around:long>"
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"), F.xxhash64("text").alias("copy"))
+    span, near = "struct<kind:string,start:int,end:int>", "struct<value:long,of:string,word:string,start:int,end:int>"
     found = checkpointed(
-        rows.mapInArrow(_scan(disclosure.near_words), f"doc_id long, doc long, spans array<{span}>, near array<{near}>")
+        rows.mapInArrow(_scan(disclosure.near_words), f"doc_id long, doc long, copy long, spans array<{span}>, near array<{near}>")
     )
-    near_by = found.select("doc", F.explode("near").alias("n")).select("doc", "n.*")
-    pairs = near_by.select("value", "word", "around").distinct().groupBy("value", "word").agg(F.count("*").alias("together"))
-    pairs = pairs.where(F.col("together") >= disclosure.least_contexts)
-    values = near_by.select("value", "around").distinct().groupBy("value").agg(F.count("*").alias("of_value"))
-    words = docs.select("text").mapInArrow(_word_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("of_word"))
-    every = F.lit(float(max(2, found.count())))
+    near_by = found.select("doc", "copy", F.explode("near").alias("n")).select("doc", "copy", "n.*")
+    pairs = near_by.select("value", "of", "word", "copy").distinct().groupBy("value", "of", "word").agg(F.count("*").alias("together"))
+    values = near_by.select("value", "copy").distinct().groupBy("value").agg(F.count("*").alias("of_value"))
+    by_kind = near_by.select("of", "word", "copy").distinct().groupBy("of", "word").agg(F.count("*").alias("by_kind"))
+    words = checkpointed(_words_of_different_texts(rows, found))
+    every = F.lit(float(max(2, found.select("copy").distinct().count())))
     # 1 - (bits still missing once the word is known) / (bits of the value)
     missing = F.log2(F.greatest(F.col("of_word") / F.col("together"), F.lit(1.0)))
     bits = F.log2(F.greatest(every / F.col("of_value"), F.lit(2.0)))
     telling = (
-        pairs.join(words, "word").join(values, "value")
+        pairs.join(_words_of_kinds(by_kind, words, disclosure.by_chance), ["of", "word"]).join(values, "value")
         .withColumn("part", 1 - missing / bits)
         .where(F.col("part") >= disclosure.generalise)
         .select("value", "word", F.when(F.col("part") >= disclosure.remove, "remove").otherwise("generalise").alias("kind"))
@@ -174,6 +177,36 @@ def personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
     )
 
 
+def _words_of_different_texts(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``word``, ``of_word``: in how many different texts it stands.
+
+    All texts are counted where they lie. Of every repeated one a single row is counted
+    once more, to take its further copies off again.
+    """
+    repeated = checkpointed(found.groupBy("copy").agg(F.min("doc").alias("doc"), (1 - F.count("*")).alias("times")).where("times < 0"))
+    further = rows.select("doc", "text").join(repeated, "doc").dropDuplicates(["doc"]).select("text", "times")
+    every = rows.select("text", F.lit(1).cast("long").alias("times"))
+    counts = every.mapInArrow(_word_counts, "word string, n long").unionByName(further.mapInArrow(_word_counts, "word string, n long"))
+    return counts.groupBy("word").agg(F.sum("n").alias("of_word"))
+
+
+def _words_of_kinds(by_kind: DataFrame, words: DataFrame, by_chance: float) -> DataFrame:
+    """``of``, ``word``, ``of_word`` of the words that stand by values of a kind more often than chance explains."""
+    n_words, places = words.agg(F.count("*"), F.sum("of_word")).first()
+    usual = by_kind.groupBy("of").agg((F.sum("by_kind") / F.lit(float(places or 1))).alias("usual"))
+    share = F.col("by_kind") / F.col("of_word")
+    # Chernoff's bound for so many of the word's texts, in bits.
+    surprise = F.col("of_word") * (
+        share * F.log2(share / F.col("usual")) + F.when(share < 1, (1 - share) * F.log2((1 - share) / (1 - F.col("usual")))).otherwise(0.0)
+    )
+    needed = math.log2(max(1, n_words) * len(KINDS) / by_chance)
+    return (
+        by_kind.join(words, "word").join(F.broadcast(usual), "of")
+        .where((share > F.col("usual")) & (surprise >= needed))
+        .select("of", "word", "of_word")
+    )
+
+
 def _masked(text: str, spans: list[dict]) -> str:
     """``text`` with every span replaced; spans that overlap go as one, marked by the first of them."""
     out, done = [], 0
