@@ -16,6 +16,8 @@ SIGNS = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e",
 }
 _SIGN_COST, _SKIP_COST, _REPEAT_COST = 1.0, 6.0, 0.5
+# Signs that often stand before or after a word as punctuation.
+_PUNCTUATION = "!(|"
 
 # Symbols of the model: 0 for anything between words, a-z, and five classes for all other letters.
 _SYMBOLS = 32
@@ -23,9 +25,8 @@ _CODES = np.zeros(256, dtype=np.int64)
 _CODES[97:123] = np.arange(1, 27)
 _CODES[128:] = 27 + np.arange(128) % 5
 
-_SPACED = re.compile(r"(?<!\w)\w(?:[ ._*-]\w){3,}(?!\w)")
-_WORD = re.compile(r"\S+")
-_EDGE = re.compile(r"^[^\w@$]*[^\w]*?([@$]?\w.*?)\W*$", re.S)
+_SPACED = re.compile(r"(?<![\w@$!|+(€])(?:[^\W_]|[@$!|+(€])(?:[ ._*-](?:[^\W_]|[@$!|+(€])(?![^\W_]|[@$!|+(€]))+")
+_EDGE = re.compile(r"^[^\w@$!|+(€]+|[^\w@$!|+(€]+$")
 _TRIPLE = re.compile(r"(.)\1\1", re.S)
 
 
@@ -59,18 +60,24 @@ def _code(letter: str) -> int:
 def restore(word: str, model: np.ndarray) -> str:
     """The likeliest plain word behind ``word``, in lower case.
 
-    Every sign offers the letters it may stand for, or may be mere decoration; a
-    letter written three times or more may be meant once or twice. The best path
-    under the letter model and the costs of these changes is taken.
+    Every sign offers the letters it may stand for, or may be mere decoration, or
+    punctuation at either end; a letter written three times or more may be meant once
+    or twice; a space may end a word or not. The best path under the letter model and
+    the costs of these changes is taken.
     """
+    word = word.lower()
+    inner = [i for i, c in enumerate(word) if c.isalnum()] or [0]
     paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for run in re.finditer(r"(.)\1*", word.lower(), re.S):
+    for run in re.finditer(r"(.)\1*", word, re.S):
         sign, n = run[1], len(run[0])
         options: list[tuple[float, str]] = []
         if sign.isalpha():
             options = [(0.0, sign * n)] if n < 3 else [(_REPEAT_COST, sign), (_REPEAT_COST, 2 * sign)]
+        elif sign == " ":
+            options = [(0.0, ""), (0.0, " ")]
         else:
-            options = [(_SKIP_COST, "")] + [(_SIGN_COST * n, letter * min(n, 2)) for letter in SIGNS.get(sign, "")]
+            outside = sign in _PUNCTUATION and not inner[0] < run.start() < inner[-1]
+            options = [(0.0 if outside else _SKIP_COST * n, "")] + [(_SIGN_COST * n, letter * min(n, 2)) for letter in SIGNS.get(sign, "")]
         ahead: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in paths.items():
             for cost, letters in options:
@@ -97,7 +104,10 @@ class Restorer:
     def words(self, text: str) -> set[str]:
         """The distinct words of ``text`` in lower case, disguised ones restored."""
         tokens = set(text.split())
-        tokens.update(re.sub(r"[ ._*-]", "", m[0]) for m in _SPACED.finditer(text))
+        # A word of one letter may stand at either end of a spaced word, so it is read without them too.
+        runs = {re.sub(r"[._*-]", " ", m[0]) for m in _SPACED.finditer(text)}
+        spaced = {part for run in runs for part in (run, run[2:], run[:-2]) if " " in part}
+        tokens |= spaced
         seen, out = self.seen, set()
         for token in tokens:
             word = seen.get(token)
@@ -106,15 +116,15 @@ class Restorer:
                 if len(seen) >= self.remembered:
                     seen.clear()
                 seen[token] = word
-            out.add(word)
+            if token in spaced:
+                out.update(word.split())
+            else:
+                out.add(word)
         out.discard("")
         return out
 
     def _plain(self, token: str) -> str:
-        core = _EDGE.match(token)
-        if not core:
-            return ""
-        word = core[1].lower()
+        word = _EDGE.sub("", token).lower()
         if word.isalpha() and not _TRIPLE.search(word):
             return word
         if not any(c.isalpha() for c in word):
