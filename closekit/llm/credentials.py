@@ -16,9 +16,18 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]{24,}", "random": "[A-Za-z0-9+/_-]{20,}"}
 
-_HEX = string.digits + "abcdef"
-_BASE32 = string.ascii_uppercase + "234567"
-_BASE64 = string.ascii_letters + string.digits
+# Alphabets of encodings with the pattern of the values they hold, the smallest first.
+_ALPHABETS = (
+    ("^[0-9a-f]*$", string.digits + "abcdef"),
+    ("^[0-9A-F]*$", string.digits + "ABCDEF"),
+    ("^[a-z]*$", string.ascii_lowercase),
+    ("^[A-Z]*$", string.ascii_uppercase),
+    ("^[a-z2-7]*$", string.ascii_lowercase + "234567"),
+    ("^[A-Z2-7]*$", string.ascii_uppercase + "234567"),
+    ("^[a-z0-9]*$", string.ascii_lowercase + string.digits),
+    ("^[A-Z0-9]*$", string.ascii_uppercase + string.digits),
+    ("", string.ascii_letters + string.digits),
+)
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -45,13 +54,13 @@ def _spans(found: DataFrame) -> DataFrame:
 def _looks_random(value: Column, limit: float) -> Column:
     """True if no test rejects that ``value`` was drawn evenly from the alphabet of its encoding.
 
-    The encoding is the smallest of hexadecimal, base 32 and base 64 that holds the
-    value. The tests ask whether its signs are equally frequent (chi squared), change
+    The encoding is the smallest of ``_ALPHABETS`` that holds the value: hexadecimal,
+    letters, base 32 and base 36 in either case, or base 64. The tests ask whether its signs are equally frequent (chi squared), change
     sides of the alphabet's middle as often as expected (runs), and follow each other
     without correlation. ``limit`` is in standard deviations.
     """
     plain = F.regexp_replace(value, "[+/_-]", "")
-    alphabet = F.when(plain.rlike("^[0-9a-f]*$"), F.lit(_HEX)).when(plain.rlike("^[A-Z2-7]*$"), F.lit(_BASE32)).otherwise(F.lit(_BASE64))
+    alphabet = F.coalesce(*(F.when(plain.rlike(pattern), F.lit(signs)) for pattern, signs in _ALPHABETS))
     signs = F.split(plain, "")
     n, size = F.length(plain).cast("double"), F.length(alphabet).cast("double")
     # The signs of ``value`` as numbers from -0.5 to 0.5.
