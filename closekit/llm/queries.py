@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from closekit.llm.mixing import mix_sources
 from closekit.llm.quality import fit_quality, quality
 from closekit.llm.repeated_text import remove_repeats
 from closekit.llm.simhash import near_duplicates
+from closekit.llm.token_alignment import align_tokens, link_support
 from closekit.llm.toxicity import fit_toxicity, toxicity
 from closekit.llm.vector_forest import near_vectors
+from closekit.sources.staging import new_location
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +116,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold passages of a benchmark item, with the item and the place."""
     return benchmark_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def aligned_tokens_of_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document, how a byte-level and a sentencepiece vocabulary cut it, and how common those links are.
+
+    ``tokenizers`` is the folder of both vocabularies, by default that of ``TOKENIZER_DIR``.
+    """
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    paths = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in names]
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    aligned = align_tokens(_table(spark, folder, "documents"), *paths).withColumn("groups_sha256", digest).drop("groups")
+    held = new_location(spark, "aligned_tokens")
+    aligned.write.parquet(held)
+    return link_support(spark.read.parquet(held)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
