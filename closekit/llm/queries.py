@@ -15,6 +15,7 @@ from closekit.llm.main_text import main_text
 from closekit.llm.mixing import mix_sources
 from closekit.llm.quality import fit_quality, quality
 from closekit.llm.repeated_text import remove_repeats
+from closekit.llm.repeated_words import remove_repeated_words
 from closekit.llm.simhash import near_duplicates
 from closekit.llm.token_alignment import align_tokens, link_support
 from closekit.llm.toxicity import fit_toxicity, toxicity
@@ -132,3 +133,9 @@ def aligned_tokens_of_documents(spark: SparkSession, folder: str, tokenizers: st
     return link_support(spark.read.parquet(held)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def repeated_words_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words earlier passages of 20 words cover, and a digest of what is left."""
+    cut = remove_repeated_words(_table(spark, folder, "documents"), window=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
