@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 # How byte-level vocabularies split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merge steps of one piece, and text bytes that are tokenized and counted together.
+# Merge steps of one piece, text characters that are aligned at once, and those whose pairs are counted together.
 _PIECE = 1 << 18
-_TOGETHER = 8_000_000
+_AT_ONCE = 1_000_000
+_TOGETHER = 16_000_000
 
 
 def _byte_of_sign() -> dict[str, int]:
@@ -153,7 +154,7 @@ _ROW = {
 }
 
 
-def _align(ids: list, texts: list[str], tokens_a: ByteLevel | Pieces, tokens_b: ByteLevel | Pieces) -> pa.RecordBatch:
+def _align(number: int, ids: list, texts: list[str], tokens_a: ByteLevel | Pieces, tokens_b: ByteLevel | Pieces) -> pa.RecordBatch:
     """Align all texts in one merge; those that a tokenizer does not give back whole have no tokens."""
     codes = []
     for vocab in (tokens_a, tokens_b):
@@ -179,7 +180,7 @@ def _align(ids: list, texts: list[str], tokens_a: ByteLevel | Pieces, tokens_b:
     times = np.diff(np.append(new, len(pair)))
     of_text = pa.array(np.searchsorted(text_of[new], np.arange(len(texts) + 1)), pa.int32())
     columns = {
-        "batch": np.full(len(texts), secrets.randbits(63)),
+        "batch": np.full(len(texts), number),
         "doc_id": ids,
         "n_a": np.diff(text_a),
         "n_b": np.diff(text_b),
@@ -201,7 +202,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     numbers of tokens, groups and links (overlapping pairs), ``groups`` (ids of both sides
     between common ends, ``a1,a2|b1;a3|b2``), ``pairs`` (each different pair of linked
     ids, the first one in the upper 32 bits), how many ``times`` each is linked, and
-    ``batch``, a number for the texts that were aligned together.
+    ``batch``, a number for the texts whose pairs are counted together.
 
     NULL and empty texts, and texts that a vocabulary does not give back byte by byte,
     have no tokens. Special tokens written in a text are ordinary text.
@@ -210,16 +211,20 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens_a, tokens_b = vocabulary(path_a), vocabulary(path_b)
         ids, texts, size = [], [], 0
+        number, counted = secrets.randbits(63), 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 texts.append(text.as_py() or "")
                 ids.append(doc_id)
                 size += len(texts[-1])
-                if size >= _TOGETHER:
-                    yield _align(ids, texts, tokens_a, tokens_b)
+                if size >= _AT_ONCE:
+                    yield _align(number, ids, texts, tokens_a, tokens_b)
+                    counted += size
                     ids, texts, size = [], [], 0
+                    if counted >= _TOGETHER:
+                        number, counted = secrets.randbits(63), 0
         if ids:
-            yield _align(ids, texts, tokens_a, tokens_b)
+            yield _align(number, ids, texts, tokens_a, tokens_b)
 
     shape = "batch long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, shape)
