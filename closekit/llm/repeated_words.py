@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closekit.sources.staging import checkpointed
+from closekit.sources.staging import new_location
 
 # Places of a difference cover, by period.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
@@ -25,7 +25,7 @@ COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14,
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SENT = "bucket int, docs binary, marks binary, begins binary, keys binary, details binary, at binary, known binary"
-_HITS = "doc long, mark int, apart boolean, at array<int>"
+_HITS = "doc long, mark int, apart boolean, at int"
 
 
 def period_for(window: int) -> int:
@@ -130,7 +130,7 @@ def _in_chunks(
                 continue
             texts[doc, mark] = words
             if at is not None:
-                wanted[doc, mark] = np.array([i for part in at.as_py() for i in part], dtype=np.int64)
+                wanted[doc, mark] = np.array(at.as_py(), dtype=np.int64)
             size += len(data)
             if size >= together:
                 yield send(_Chunk(texts), wanted)
@@ -171,13 +171,7 @@ def _settle(rows: pa.Table) -> pa.Table:
     several = np.bincount(np.cumsum(new_key), weights=new)[np.cumsum(new_key)] > 1
     hits = np.concatenate((np.flatnonzero(known), shared[later], shared[new & several]))
     apart = np.arange(len(hits)) >= len(hits) - np.count_nonzero(new & several)
-    order = np.lexsort((at[hits], mark[hits], doc[hits], apart))
-    hits, apart = hits[order], apart[order]
-    begin = np.ones(len(hits), dtype=bool)
-    begin[1:] = (np.diff(doc[hits]) != 0) | (np.diff(mark[hits]) != 0) | (apart[1:] != apart[:-1])
-    begin = np.flatnonzero(begin)
-    places = pa.ListArray.from_arrays(pa.array(np.append(begin, len(hits)), pa.int32()), pa.array(at[hits], pa.int32()))
-    return pa.table({"doc": doc[hits[begin]], "mark": mark[hits[begin]], "apart": apart[begin], "at": places})
+    return pa.table({"doc": doc[hits], "mark": mark[hits], "apart": apart, "at": at[hits]})
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,10 +188,9 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         for doc_id, text, found in zip(*(batch.column(c) for c in ("doc_id", "text", "found"))):
             words = zstandard.decompress(text.as_py()).split()
             edge = np.zeros(len(words) + 1, dtype=np.int64)
-            for part in found.as_py() or ():
-                at = np.array(part["at"])
-                np.add.at(edge, np.maximum(0, at - part["before"]), 1)
-                np.add.at(edge, np.minimum(len(words), at + window), -1)
+            if found.is_valid:
+                np.add.at(edge, np.maximum(0, found.values.field("low").to_numpy()), 1)
+                np.add.at(edge, np.minimum(len(words), found.values.field("high").to_numpy()), -1)
             kept = [w for w, gone in zip(words, (np.cumsum(edge) > 0).tolist()) if not gone]
             out.append((doc_id.as_py(), len(words), len(words) - len(kept), b" ".join(kept).decode()))
         if out:
@@ -205,7 +198,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["doc_id", "n_words", "n_removed", "kept"])
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 20, together: int = 32_000_000, in_group: int = 2_000_000) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = 20, together: int = 16_000_000, in_group: int = 1_000_000) -> DataFrame:
     """Cut every word covered by ``window`` words in a row that stood earlier in the corpus.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Earlier is a smaller
@@ -232,19 +225,23 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, together: int = 32_
     sent = named.select("doc", "mark", "text").mapInArrow(
         lambda rows: _in_chunks(rows, window, together, lambda chunk, _: _anchors(chunk, window, groups)), _SENT
     )
-    hits = checkpointed(sent.groupBy("bucket").applyInArrow(_settle, _HITS))
+    stored = new_location(docs.sparkSession, "repeated_words")
+    sent.repartition(groups, "bucket").groupBy("bucket").applyInArrow(_settle, _HITS).write.parquet(stored)
+    hits = docs.sparkSession.read.schema(_HITS).parquet(stored)
 
+    # Both joins below read the texts from one shuffle.
     texts = named.select("doc_id", "doc", "mark", "text").mapInArrow(_compress, "doc_id long, doc long, mark int, text binary")
     unclear = hits.where("apart").groupBy("doc", "mark").agg(F.collect_list("at").alias("at"))
-    more = 1 + (hits.where("apart").agg(F.sum(F.size("at"))).first()[0] or 0) * period_for(window) // (2 * in_group)
-    compared = texts.select("doc", "mark", "text").join(unclear, ["doc", "mark"]).mapInArrow(
+    more = 1 + hits.where("apart").count() * period_for(window) // (2 * in_group)
+    compared = texts.join(unclear, ["doc", "mark"]).mapInArrow(
         lambda rows: _in_chunks(rows, window, together, lambda chunk, wanted: _windows(chunk, wanted, window, more)), _SENT
     )
-    repeated = compared.groupBy("bucket").applyInArrow(_settle, _HITS)
-    covered = hits.where("NOT apart").select("doc", "mark", F.struct(F.lit(before).alias("before"), "at").alias("found")).unionByName(
-        repeated.where("NOT apart").select("doc", "mark", F.struct(F.lit(0).alias("before"), "at").alias("found"))
+    repeated = compared.repartition(more, "bucket").groupBy("bucket").applyInArrow(_settle, _HITS)
+    high = (F.col("at") + window).alias("high")
+    covered = hits.where("NOT apart").select("doc", "mark", (F.col("at") - before).alias("low"), high).unionByName(
+        repeated.where("NOT apart").select("doc", "mark", F.col("at").alias("low"), high)
     )
-    by_doc = covered.groupBy("doc", "mark").agg(F.collect_list("found").alias("found"))
+    by_doc = covered.groupBy("doc", "mark").agg(F.collect_list(F.struct("low", "high")).alias("found"))
     return texts.join(by_doc, ["doc", "mark"], "left").mapInArrow(
         lambda rows: _cut(rows, window), "doc_id long, n_words long, n_removed long, kept string"
     )
