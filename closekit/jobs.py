@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from closekit.config import CloseConfig
-from closekit.plans import accruals, close_run, ledger, quality, retentions, review, summaries, views
+from closekit.plans import accruals, close_run, ledger, payables, quality, retentions, review, summaries, views
 from closekit.sources import load_sources, new_location, staged, table_path
 from closekit.sources.profile import source_profile
 from closekit.streaming import (
@@ -35,6 +35,9 @@ DEFAULT = CloseConfig()
 # last run, without a bound, takes every remaining certificate.
 REFRESH_BOUNDS = (dt.datetime(2019, 1, 1), dt.datetime(2019, 10, 1), dt.datetime(2020, 1, 1), None)
 
+# The closes that are posted one after another into one published ledger.
+CLOSES = ("201911", "201912", "202001")
+
 
 def _src(spark: SparkSession, source_dir: str):
     return load_sources(spark, source_dir)
@@ -132,9 +135,34 @@ def accrual_exclusion_reasons(spark: SparkSession, source_dir: str) -> DataFrame
     return review.accrual_exclusion_reasons(_src(spark, source_dir), DEFAULT)
 
 
+def retention_release_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open retention balances by the month they are expected to be released."""
+    return retentions.retention_release_schedule(_src(spark, source_dir), DEFAULT)
+
+
+def unbilled_work_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Certified work that no invoice had billed by the December 2019 close, by age."""
+    return payables.unbilled_work_aging(_src(spark, source_dir), DEFAULT)
+
+
 # Quality checks.
 
 
+def invoice_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each invoice bills against what its certificates certify."""
+    return payables.invoice_reconciliation(_src(spark, source_dir))
+
+
+def misspelled_folios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payables documents one typing error away from an unmatched invoice."""
+    return payables.misspelled_folios(_src(spark, source_dir), DEFAULT)
+
+
+def repeated_certificates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Certificates that may have been entered twice within ten days."""
+    return payables.repeated_certificates(_src(spark, source_dir), DEFAULT)
+
+
 def uninvoiced_certificates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accrual-status certificates of the range with no known invoice."""
     return quality.uninvoiced_certificates(_src(spark, source_dir), DEFAULT)
@@ -226,6 +254,11 @@ def cost_provisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.cost_provisions(_src(spark, source_dir), DEFAULT)
 
 
+def accrual_cost_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accrued amounts split over cost centers by certificate line."""
+    return ledger.accrual_cost_allocation(_src(spark, source_dir), DEFAULT)
+
+
 def fill_ledger_provisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The close-period ledger rows with their three provisions filled."""
     return ledger.fill_ledger_provisions(_src(spark, source_dir), DEFAULT)
@@ -236,6 +269,13 @@ def post_ledger_provisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.post_ledger_provisions(_src(spark, source_dir), new_location(spark, "provision_ledger"), DEFAULT)
 
 
+def publish_monthly_closes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published ledger after the closes of November 2019 to January 2020."""
+    location = new_location(spark, "published_ledger")
+    table = f"provision_ledger_{os.path.basename(location)}"
+    return ledger.publish_monthly_closes(_src(spark, source_dir), location, table, CLOSES, DEFAULT)
+
+
 def provision_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The December 2019 provisions against the budget and the month before."""
     return ledger.provision_variance(_src(spark, source_dir), DEFAULT)

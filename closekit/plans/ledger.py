@@ -15,22 +15,28 @@ them for a close period takes, per ledger row:
 Amounts are rounded to whole units, half away from zero, as the columns
 hold no decimals.
 
-A stored ledger is a folder: ``loaded`` holds the ledger as first stored, and
-``posted`` one dataset per posting of a close period. Spark marks a dataset as
-finished in its last step, and readers take each period's latest finished
-posting, so a posting shows whole or not at all. Nothing is overwritten or
-deleted; every attempt writes to a name of its own.
+A stored ledger is a folder: ``loaded`` holds the ledger's rows, one dataset for
+each time that new ones were added, and ``posted`` one dataset per posting of a
+close period. Spark marks a dataset as finished in its last step, and readers take
+each period's latest finished posting, so a posting shows whole or not at all.
+Nothing is overwritten or deleted; every attempt writes to a name of its own.
+
+A ledger can also be published in the catalogue, as a view over the datasets that
+hold now. Replacing the view is one change of one entry: whoever reads the ledger
+by its name sees a posting from that moment on, and the state before until then.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closekit.config import CloseConfig, previous_period
+from closekit.config import CloseConfig, check_period, previous_period
 from closekit.functions import in_periods, key, local_amount, period_key, trimmed
 from closekit.operators import exclude_cost_centers
 from closekit.plans.accruals import accrual_rows
@@ -113,6 +119,44 @@ def cost_parts(src: CloseSources, rows: DataFrame) -> DataFrame:
     return certs.join(shares, ["cert_id", "cost_item"], "left").withColumn("cost", cost)
 
 
+def accrual_cost_allocation(src: CloseSources, cfg: CloseConfig = DEFAULT) -> DataFrame:
+    """Every accrued certificate's amount split over its cost centers by the amounts of its lines.
+
+    An allocation takes its share of its certificate line. What no cost center takes,
+    because lines are missing or do not add up to the certificate, stands under a NULL
+    cost center, also when it is negative. So a project's month adds up to the amounts of
+    its certificates, less what falls to excluded cost centers, which get no row.
+    """
+    certs = accrual_rows(src, cfg).select(
+        "cert_id",
+        trimmed("company_id").alias("company_id"),
+        trimmed("project_code").alias("project_code"),
+        period_key("created_at").alias("created_period"),
+        "amount",
+        F.coalesce("fx_rate", F.lit(0)).cast("decimal(12,4)").alias("fx_rate"),
+    ).distinct()
+    lines = src.certificate_lines.distinct().groupBy("cert_id", "line_id").agg(F.sum("amount").cast("decimal(18,2)").alias("line"))
+    # Shares are percentages, so parts are held in hundredths until the last rounding.
+    part = (F.coalesce("line", F.lit(0)).cast("decimal(18,2)") * F.coalesce("share_pct", F.lit(0)).cast("decimal(7,4)")).cast("decimal(25,6)")
+    parts = (
+        src.line_allocations.where("cost_center IS NOT NULL").distinct()
+        .join(lines, ["cert_id", "line_id"], "left")
+        .groupBy("cert_id", trimmed("cost_center").alias("cost_center"))
+        .agg(F.sum(part).cast("decimal(25,6)").alias("part"))
+    )
+    found = certs.join(parts, "cert_id").withColumn("hundredths", F.col("part") * F.col("fx_rate"))
+    whole = (F.col("amount") * F.lit(100)).cast("decimal(25,6)") * F.col("fx_rate")
+    keys = ["company_id", "project_code", "created_period"]
+    left_over = certs.select(*keys, whole.alias("hundredths")).unionByName(found.select(*keys, (-F.col("hundredths")).alias("hundredths")))
+    none = F.lit(None).cast("string").alias("cost_center")
+    rows = exclude_cost_centers(found, cfg.excluded_cost_centers).select(*keys, "cost_center", "hundredths")
+    return (
+        rows.unionByName(left_over.select(*keys, none, "hundredths"))
+        .groupBy("company_id", "project_code", "cost_center", "created_period")
+        .agg((F.round(F.sum("hundredths"), 0).cast("decimal(36,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(38,2)").alias("amount_local"))
+    )
+
+
 def _whole(total: Column) -> Column:
     return F.round(total, 0).cast(PROVISION_TYPE)
 
@@ -175,53 +219,142 @@ def fill_ledger_provisions(src: CloseSources, cfg: CloseConfig = DEFAULT) -> Dat
     return with_provisions(src, cfg, stored.where(F.col("posting_period") == F.lit(period)), period, period)
 
 
-def store_ledger(ledger: DataFrame, location: str) -> None:
-    """Store a ledger at ``location``, with empty provision columns where it lacks them.
+@dataclass(frozen=True)
+class _Dataset:
+    """A finished part of a stored ledger, and the periods of it that later postings replace."""
 
-    Does nothing if a ledger is stored there already.
-    """
-    loaded = os.path.join(location, "loaded")
-    if finished_writes(ledger.sparkSession, loaded):
-        return
-    present = {c.lower() for c in ledger.columns}
-    missing = {c: F.lit(None).cast(PROVISION_TYPE) for c in PROVISION_COLUMNS if c not in present}
-    ledger.withColumns(missing).write.parquet(os.path.join(loaded, uuid.uuid4().hex))
+    folder: str
+    replaced: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class _Posting:
+    """A finished posting: its number among those of its period, and the last load it took in."""
+
+    period: str
+    number: int
+    loads: int
+    name: str
+
+    @classmethod
+    def named(cls, name: str) -> _Posting:
+        period, number, loads, _ = name.split("-", 3)
+        return cls(period, int(number), int(loads), name)
+
+
+def _loads(spark: SparkSession, location: str) -> list[str]:
+    return finished_writes(spark, os.path.join(location, "loaded"))
 
 
-def _postings(spark: SparkSession, location: str) -> dict[str, str]:
-    """The latest finished posting of each posted period, named by its number and attempt."""
-    return dict(name.split("-", 1) for name in finished_writes(spark, os.path.join(location, "posted")))
+def _postings(spark: SparkSession, location: str) -> dict[str, _Posting]:
+    """The latest finished posting of each posted period."""
+    found = map(_Posting.named, finished_writes(spark, os.path.join(location, "posted")))
+    return {p.period: p for p in sorted(found, key=lambda p: (p.number, p.name))}
+
+
+def _datasets(spark: SparkSession, location: str) -> list[_Dataset]:
+    """All datasets that make up the ledger now."""
+    postings = _postings(spark, location)
+    parts = [_Dataset(os.path.join(location, "posted", p.name)) for p in postings.values()]
+    for number, name in enumerate(_loads(spark, location), start=1):
+        replaced = tuple(sorted(p.period for p in postings.values() if p.loads >= number))
+        parts.append(_Dataset(os.path.join(location, "loaded", name), replaced))
+    return parts
 
 
 def read_ledger(spark: SparkSession, location: str) -> DataFrame:
     """The whole stored ledger, every period with its latest provisions."""
-    folder = os.path.join(location, "loaded")
-    loaded = spark.read.parquet(os.path.join(folder, finished_writes(spark, folder)[0]))
-    postings = _postings(spark, location)
-    if not postings:
-        return loaded
-    folders = [os.path.join(location, "posted", f"{period}-{name}") for period, name in postings.items()]
-    posted = spark.read.schema(loaded.schema).parquet(*folders)
-    untouched = F.col("posting_period").isNull() | ~F.col("posting_period").isin(list(postings))
-    return loaded.where(untouched).unionByName(posted)
+    shape = spark.read.parquet(os.path.join(location, "loaded", _loads(spark, location)[0])).schema
+    parts = []
+    for part in _datasets(spark, location):
+        rows = spark.read.schema(shape).parquet(part.folder)
+        parts.append(rows.where(~F.col("posting_period").isin(*part.replaced)) if part.replaced else rows)
+    return reduce(DataFrame.unionByName, parts)
 
 
-def post_ledger_provisions(src: CloseSources, location: str, cfg: CloseConfig = DEFAULT) -> DataFrame:
-    """Write the close period's provisions into the ledger stored at ``location``.
+def add_ledger_rows(ledger: DataFrame, location: str, through: str | None = None) -> None:
+    """Store the rows of ``ledger`` that the ledger at ``location`` does not hold yet.
 
-    The first posting stores the ledger of ``src`` there. Only rows posted in
-    the close period change. They are written beside the present ones and count
-    once they are complete, so a rerun, also after a stop, gives the same
-    ledger. Returns the whole stored ledger. Run one posting at a time.
+    With ``through``, only rows posted in that period or before. Provision columns that
+    are missing are empty in new rows. A row is held if an equal one is, provisions aside;
+    of repeated rows as many are stored as ``ledger`` has. The new rows are one dataset,
+    so after a stop either all of them are there or none, and a rerun adds what is missing.
     """
+    spark = ledger.sparkSession
+    present = {c.lower() for c in ledger.columns}
+    ledger = ledger.withColumns({c: F.lit(None).cast(PROVISION_TYPE) for c in PROVISION_COLUMNS if c not in present})
+    if through is not None:
+        ledger = ledger.where(F.col("posting_period") <= F.lit(through))
+    loads = _loads(spark, location)
+    if loads:
+        stored = read_ledger(spark, location)
+        given = [c for c in stored.columns if c.lower() not in PROVISION_COLUMNS]
+        # Equal rows are numbered on both sides, so each stored one stands for one given one.
+        nth = F.row_number().over(Window.partitionBy(*given).orderBy(F.lit(0))).alias("_nth")
+        held = stored.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(given)], nth)
+        numbered = ledger.select(*stored.columns, nth)
+        same = [numbered[c].eqNullSafe(held[f"_{i}"]) for i, c in enumerate(given)]
+        ledger = checkpointed(numbered.join(held, [*same, numbered["_nth"] == held["_nth"]], "left_anti").drop("_nth"))
+        if ledger.isEmpty():
+            return
+    ledger.write.parquet(os.path.join(location, "loaded", f"{len(loads) + 1:08d}-{uuid.uuid4().hex}"))
+
+
+def publish_ledger(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Let the catalogue entry ``table`` show the ledger stored at ``location`` as it is now."""
+    first = spark.read.parquet(os.path.join(location, "loaded", _loads(spark, location)[0]))
+    columns = ", ".join(f"`{c}`" for c in first.columns)
+    parts = []
+    for part in _datasets(spark, location):
+        rows = f"SELECT {columns} FROM parquet.`{part.folder}`"
+        periods = ", ".join(f"'{check_period(p)}'" for p in part.replaced)
+        parts.append(f"{rows} WHERE posting_period NOT IN ({periods})" if periods else rows)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {' UNION ALL '.join(parts)}")
+    return spark.table(table)
+
+
+def _post(src: CloseSources, location: str, cfg: CloseConfig) -> None:
+    """Write the close period's provisions beside the stored ledger's present ones."""
     spark, period = src.spark, cfg.close_period
-    store_ledger(src.stored("provision_ledger"), location)
+    loads = len(_loads(spark, location))
     ledger = read_ledger(spark, location)
     filled = with_provisions(src, cfg, ledger.where(F.col("posting_period") == F.lit(period)), period, period)
-    number = int(_postings(spark, location).get(period, "0").split("-")[0]) + 1
-    name = f"{period}-{number:08d}-{uuid.uuid4().hex}"
+    before = _postings(spark, location).get(period)
+    name = f"{period}-{before.number + 1 if before else 1:08d}-{loads:08d}-{uuid.uuid4().hex}"
     filled.select(*ledger.columns).write.parquet(os.path.join(location, "posted", name))
-    return read_ledger(spark, location)
+
+
+def post_ledger_provisions(src: CloseSources, location: str, cfg: CloseConfig = DEFAULT, table: str | None = None) -> DataFrame:
+    """Write the close period's provisions into the ledger stored at ``location``.
+
+    Rows of the source ledger that are not stored yet are added first. Only rows posted in
+    the close period get provisions. They are written beside the present ones and count
+    once they are complete, so a rerun, also after a stop, gives the same ledger. With
+    ``table``, the new state is then published under that name. Returns the whole stored
+    ledger. Run one posting at a time.
+    """
+    add_ledger_rows(src.stored("provision_ledger"), location)
+    _post(src, location, cfg)
+    return publish_ledger(src.spark, location, table) if table else read_ledger(src.spark, location)
+
+
+def publish_monthly_closes(
+    src: CloseSources, location: str, table: str, closes: tuple[str, ...], cfg: CloseConfig = DEFAULT
+) -> DataFrame:
+    """Post several closes one after another into one published ledger.
+
+    Each close first adds the ledger rows posted up to its month, as they would have been
+    there at the time, and is published when it is complete. Rows of later months are
+    added at the end. Run again, or after a stop at any step, it leaves the same ledger.
+    """
+    rows = src.stored("provision_ledger")
+    for period in closes:
+        add_ledger_rows(rows, location, through=period)
+        if _loads(src.spark, location):
+            _post(src, location, cfg.with_(close_period=period))
+            publish_ledger(src.spark, location, table)
+    add_ledger_rows(rows, location)
+    return publish_ledger(src.spark, location, table)
 
 
 def provision_variance(src: CloseSources, cfg: CloseConfig = DEFAULT) -> DataFrame:

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closekit.config import CloseConfig, month_ends
-from closekit.functions import calendar_date, key, local_amount, on_or_before, period_key
+from closekit.functions import calendar_date, key, local_amount, on_or_before, period_key, retention_balance, trimmed
 from closekit.operators import distinct_rows, filter_open_balance, join_ledger_retentions, status_ids
 from closekit.plans.context import subcontract_context
+from closekit.schemas import TOTAL_TYPE
 from closekit.sources import CloseSources
 
 OPEN_RETENTION_COLUMNS = (
@@ -135,3 +136,26 @@ def retentions_without_ledger(src: CloseSources, cfg: CloseConfig = CloseConfig(
         retentions["period"] == ledger["_l_period"],
     ]
     return retentions.join(ledger, cond, "left_anti")
+
+
+def retention_release_schedule(src: CloseSources, cfg: CloseConfig = CloseConfig()) -> DataFrame:
+    """Open retention balances by company and the month their subcontract is expected to end.
+
+    Retentions are paid back when the works end, so this is the cash they will need. A
+    subcontract counts once in its company. Those without a known end date stand under a
+    NULL month; a month may lie before the cutoff, as a payment that is overdue.
+    """
+    certified = retention_certificates(src, cfg).select("subcontract_id")
+    balance = retention_balance("retention_withheld", "retention_returned", "subcontract_fx_rate")
+    open_now = (
+        open_subcontracts(src, cfg)
+        .join(certified, "subcontract_id", "left_semi")
+        .select(trimmed("company_id").alias("company_id"), "subcontract_id", balance.alias("balance"))
+        .distinct()
+    )
+    ends = src.subcontract_terms.groupBy("subcontract_id").agg(F.max("end_date").alias("end_date"))
+    return (
+        open_now.join(ends, "subcontract_id", "left")
+        .groupBy("company_id", period_key("end_date").alias("release_period"))
+        .agg(F.count(F.lit(1)).alias("subcontracts"), F.sum("balance").cast(TOTAL_TYPE).alias("balance_total"))
+    )

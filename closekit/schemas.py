@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve close inputs.
+"""Declared schemas of the close inputs.
 
 Each input is read against its declaration: the declared columns are
 selected, in this order and with these types, and any extra source column is
@@ -123,8 +123,23 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The twelve inputs that every close reads.
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Further inputs, which only some jobs read.
+SCHEMAS |= {
+    "certificate_lines": _schema(("cert_id", _ID), ("line_id", _INT), ("amount", _AMOUNT)),
+    "invoice_lines": _schema(
+        ("invoice_id", _ID),
+        ("line_no", _INT),
+        ("currency", _STR),
+        ("fx_rate", _RATE),
+        ("net_amount", _AMOUNT),
+        ("vat_amount", _AMOUNT),
+    ),
+    "subcontract_terms": _schema(("subcontract_id", _ID), ("end_date", T.DateType())),
+}
+
 # The three provision amount columns appended to the ledger, in order.
 PROVISION_COLUMNS: tuple[str, ...] = ("cost_provision", "certificate_provision", "retention_provision")
 PROVISION_TYPE = T.DecimalType(25, 0)

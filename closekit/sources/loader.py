@@ -5,14 +5,21 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closekit.schemas import SCHEMAS, TABLES
+from closekit.schemas import SCHEMAS
 
 _INTEGRAL_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
 
+# Schemas found in Parquet datasets, with the state of the files they were found in.
+_known_schemas: dict[str, tuple[tuple, T.StructType]] = {}
+# Datasets of more files than this are looked into at every read.
+_MOST_FILES = 64
+
+
 class SchemaMismatch(ValueError):
     """A source lacks a declared column, or holds it in an unreadable type."""
 
@@ -72,13 +79,45 @@ def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
 
+def _file_state(spark: SparkSession, path: str) -> tuple | None:
+    """Path, size and modification time of every file of a dataset; None if it has too many files."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        if len(found) == _MOST_FILES:
+            return None
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet dataset, whose schema is looked up in its files only when they have changed.
+
+    Reading a schema from the files is a Spark job of its own, which costs a short report
+    more than its data. A replaced, added or removed file makes it run again.
+    """
+    try:
+        state = _file_state(spark, path)
+    except Py4JJavaError:  # Not there, or a pattern of paths: Spark says so, or reads it.
+        state = None
+    known = _known_schemas.get(path)
+    if state and known and known[0] == state:
+        return spark.read.schema(known[1]).parquet(path)
+    df = spark.read.parquet(path)
+    if state:
+        _known_schemas[path] = (state, df.schema)
+    return df
+
+
 def read_stored(spark: SparkSession, source) -> DataFrame:
     """One input as it is stored, with every column it has now."""
     if isinstance(source, DataFrame):
         return source
     if source.startswith("table:"):
         return spark.table(source[len("table:"):])
-    return spark.read.parquet(source)
+    return read_parquet(spark, source)
 
 
 def read_table(spark: SparkSession, source, name: str) -> DataFrame:
@@ -95,14 +134,14 @@ def read_table(spark: SparkSession, source, name: str) -> DataFrame:
 
 
 class CloseSources:
-    """The twelve close inputs, read lazily against their declared schemas."""
+    """The close inputs, read lazily against their declared schemas."""
 
     def __init__(self, spark: SparkSession, locations):
         self.spark = spark
         if isinstance(locations, Mapping):
             self._locations = dict(locations)
         else:
-            self._locations = {name: locations for name in TABLES}
+            self._locations = {name: locations for name in SCHEMAS}
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -51,6 +51,9 @@ def base_rows() -> dict[str, list[tuple]]:
         "legal_entities": [("T1", "Empresa Uno", "CL")],
         "purchasing_units": [(30, "P1", "Unidad P1")],
         "projects": [("P1", "Proyecto Uno", "0201", 1, dt.date(2015, 1, 1))],
+        "certificate_lines": [(1, 1, D("100.00"))],
+        "invoice_lines": [(100, 1, "CLP", D("2.0000"), D("100.00"), D("19.00"))],
+        "subcontract_terms": [(10, dt.date(2020, 6, 30))],
         "provision_ledger": [("0201", "P1", "05150", "201912", "201912", D("1000.00"), TS(2019, 12, 1))],
     }
 

@@ -70,16 +70,58 @@ def test_a_stopped_posting_does_not_show(spark, scratch):
     ledger.post_ledger_provisions(src, scratch, CFG)
     (done,) = os.listdir(os.path.join(scratch, "posted"))
     # A later attempt that wrote rows but never finished.
-    ledger.read_ledger(spark, scratch).write.parquet(os.path.join(scratch, "posted", "201912-00000002-stopped"))
+    ledger.read_ledger(spark, scratch).write.parquet(os.path.join(scratch, "posted", "201912-00000002-00000001-stopped"))
     os.rename(
-        os.path.join(scratch, "posted", "201912-00000002-stopped", "_SUCCESS"),
-        os.path.join(scratch, "posted", "201912-00000002-stopped", "_moved"),
+        os.path.join(scratch, "posted", "201912-00000002-00000001-stopped", "_SUCCESS"),
+        os.path.join(scratch, "posted", "201912-00000002-00000001-stopped", "_moved"),
     )
     assert ledger.read_ledger(spark, scratch).count() == 1
     assert ledger.post_ledger_provisions(src, scratch, CFG).count() == 1
     assert done in os.listdir(os.path.join(scratch, "posted"))
 
 
+def test_the_stored_ledger_takes_new_months_and_late_rows(spark, scratch):
+    november, january = (ledger_row(posting_period=p, period=p) for p in ("201911", "202001"))
+    late = ledger_row(cost_item="09999")
+    ledger.post_ledger_provisions(sources(spark, provision_ledger=[BASE_LEDGER, BASE_LEDGER, november]), scratch, CFG)
+    grown = sources(spark, provision_ledger=[BASE_LEDGER, january, BASE_LEDGER, late, november, BASE_LEDGER])
+    for _ in range(2):
+        stored = ledger.post_ledger_provisions(grown, scratch, CFG.with_(close_period="202001"))
+        assert stored.count() == 6
+        assert provisions(stored, "202001") == [(None, D(0), D(0))]
+        # The two rows that were there keep their provisions; a third copy and a late row came after that close.
+        assert sorted(provisions(stored, "201912"), key=str) == [(D(200), D(200), D(18))] * 2 + [(None, None, None)] * 2
+    again = ledger.post_ledger_provisions(grown, scratch, CFG)
+    assert sorted(provisions(again, "201912"), key=str) == [(D(200), D(200), D(18))] * 3 + [(None, D(0), D(18))]
+
+
+def test_a_posting_shows_by_name_once_it_is_published(spark, scratch):
+    rows = [BASE_LEDGER, ledger_row(posting_period="202001", period="202001"), ledger_row(posting_period="202003")]
+    src, table = sources(spark, provision_ledger=rows), "ledger_of_test"
+    first = ledger.post_ledger_provisions(src, scratch, CFG.with_(close_period="202001"), table)
+    assert provisions(first, "201912") == [(None, None, None)]
+    # A posting that stops before it is published changes nothing for readers by name.
+    ledger.post_ledger_provisions(src, scratch, CFG)
+    assert provisions(spark.table(table), "201912") == [(None, None, None)]
+    ledger.publish_ledger(spark, scratch, table)
+    assert provisions(spark.table(table), "201912") == [(D(200), D(200), D(18))]
+    assert spark.table(table).count() == 3
+
+
+def test_closes_posted_in_turn_equal_single_postings(spark, data_dir, scratch):
+    src = load_sources(spark, os.path.join(data_dir, "sf0.001"))
+    closes = ("201911", "201912")
+    for _ in range(2):
+        found = ledger.publish_monthly_closes(src, scratch, "closes_of_test", closes)
+    assert found.drop(*PROVISION_COLUMNS).exceptAll(src.provision_ledger).isEmpty()
+    assert found.count() == src.provision_ledger.count()
+    for period in closes:
+        alone = ledger.post_ledger_provisions(src, os.path.join(scratch, period), CFG.with_(close_period=period))
+        ours = found.where(F.col("posting_period") == period)
+        assert as_bag(ours.collect()) == as_bag(alone.where(F.col("posting_period") == period).collect())
+    assert found.where(~F.col("posting_period").isin(*closes) & F.col("certificate_provision").isNotNull()).isEmpty()
+
+
 def test_variance_compares_with_budget_and_the_month_before(spark):
     november = certificate(cert_id=2, amount=D("30.00"), created_at=TS(2019, 11, 5))
     src = sources(

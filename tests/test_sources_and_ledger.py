@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from closekit.config import CloseConfig, month_ends, periods_between
 from closekit.operators import join_allocations, keep_unmatched_join, order_by_position
 from closekit.plans import ledger, views
-from closekit.schemas import PROVISION_COLUMNS, SCHEMAS
+from closekit.schemas import PROVISION_COLUMNS, SCHEMAS, TABLES
 from closekit.sources import SchemaMismatch, conform, load_sources, staged
 from closekit.sources.profile import source_profile
 from tests.linked import sources
@@ -45,7 +45,7 @@ def test_mistyped_column_fails_naming_table_and_column(spark):
 def test_source_profile_counts_rows_distinct_rows_and_null_keys(spark, data_dir):
     src = load_sources(spark, os.path.join(data_dir, "sf0.001"))
     prof = {r["table_name"]: r for r in source_profile(src).collect()}
-    assert set(prof) == set(SCHEMAS)
+    assert set(prof) == set(TABLES)
     hist = src.status_history
     assert prof["status_history"]["row_count"] == hist.count()
     assert prof["status_history"]["distinct_rows"] == hist.distinct().count()
