@@ -21,9 +21,11 @@ from closekit.sources import load_sources, new_location, staged, table_path
 from closekit.sources.profile import source_profile
 from closekit.streaming import (
     accrual_amounts_stream_frame,
+    certificate_register_frame,
     history_dedup_stream_frame,
     invoice_ap_match_stream_frame,
     open_retentions_stream_frame,
+    read_register,
     read_sink,
     read_stream,
     run_stream,
@@ -130,6 +132,11 @@ def accrual_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return review.accrual_restatement(_src(spark, source_dir), DEFAULT)
 
 
+def accrual_development(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every month's accruals as they were known at each later month end."""
+    return review.accrual_development(_src(spark, source_dir), DEFAULT)
+
+
 def accrual_exclusion_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why certificates of December 2019 are missing from the accrual detail."""
     return review.accrual_exclusion_reasons(_src(spark, source_dir), DEFAULT)
@@ -350,6 +357,15 @@ def history_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return _drain(spark, frame, "history_dedup_stream")
 
 
+def certificate_register_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The register of certificates and their invoices, both read as streams."""
+    frame = certificate_register_frame(*[_stream(spark, source_dir, name) for name in ("payment_certificates", "invoices")])
+    root = new_location(spark, "certificate_register")
+    sink = os.path.join(root, "sink")
+    run_stream(frame, sink, os.path.join(root, "checkpoint")).awaitTermination()
+    return read_register(spark, sink, frame)
+
+
 # One-step views.
 
 

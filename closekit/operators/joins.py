@@ -61,10 +61,10 @@ def invoice_certificate_allocations(invoices: DataFrame, certs: DataFrame, alloc
     return keep_unmatched_join(invoices, certificate_allocations(certs, allocations), "invoice_id", present=certs)
 
 
-def ap_references(ap_documents: DataFrame) -> DataFrame:
-    """The key form of every AP document's invoice reference, NULLs removed."""
+def ap_references(ap_documents: DataFrame, *extra: str) -> DataFrame:
+    """The key form of every AP document's invoice reference, NULLs removed, with any ``extra`` columns."""
     ref = key(ap_reference("company_id", "ref_number"))
-    return ap_documents.select(ref.alias("ref_key"), "doc_type", "posting_period").where(F.col("ref_key").isNotNull())
+    return ap_documents.select(ref.alias("ref_key"), "doc_type", "posting_period", *extra).where(F.col("ref_key").isNotNull())
 
 
 def match_ap_documents(invoices: DataFrame, ap_documents: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closekit.config import CloseConfig, periods_between
 from closekit.functions import in_periods, key, local_amount, period_key, timestamp_literal, trimmed
 from closekit.operators import ap_references, exclude_cost_centers, filter_ap_type, filter_companies, status_ids
-from closekit.plans.accruals import accrual_rows
+from closekit.plans.accruals import accrual_lookups, accrual_rows
 from closekit.schemas import TOTAL_TYPE
 from closekit.sources import CloseSources
 
@@ -81,30 +81,38 @@ def _close_certificates(src: CloseSources, cfg: CloseConfig) -> DataFrame:
     return src.payment_certificates.where(in_periods("created_at", cfg.close_period, cfg.close_period))
 
 
-def accrual_restatement(
-    src: CloseSources, cfg: CloseConfig = DEFAULT, known_before: dt.datetime = DEFAULT_KNOWN_BEFORE
-) -> DataFrame:
-    """Certificates that a rerun of the close would now add to its accruals or remove from them.
+def known_before(src: CloseSources, certs: DataFrame, moment: dt.datetime) -> tuple[CloseSources, DataFrame]:
+    """The inputs as they were known before ``moment``, and ``certs`` with their ``status_then``.
 
-    The close is computed twice: from today's data, and from what was known
-    before ``known_before``, when later history, payables documents and invoices
-    did not exist and certificates held the last status known by then.
+    Later history, payables documents and invoices did not exist, and certificates held
+    the last status known by then.
     """
-    moment = timestamp_literal(known_before)
-    known = F.col("recorded_at") < moment
+    limit = timestamp_literal(moment)
+    known = F.col("recorded_at") < limit
     statuses = src.status_history.groupBy("cert_id").agg(
-        F.max(F.col("recorded_at") >= moment).alias("changed_later"),
+        F.max(F.col("recorded_at") >= limit).alias("changed_later"),
         F.max(F.when(known, F.struct("changed_at", "recorded_at", "status_id"))).alias("last_known"),
     )
-    certs = _close_certificates(src, cfg)
     status_then = F.when(F.col("changed_later"), F.col("last_known.status_id")).otherwise(F.col("status_id"))
     dated = certs.join(statuses, "cert_id", "left").withColumn("status_then", status_then)
     then = src.replace(
         payment_certificates=dated.withColumn("status_id", F.col("status_then")).select(*certs.columns),
         status_history=src.status_history.where(known),
-        ap_documents=src.ap_documents.where(F.col("entered_at") < moment),
-        invoices=src.invoices.where(F.col("issued_at") < moment),
+        ap_documents=src.ap_documents.where(F.col("entered_at") < limit),
+        invoices=src.invoices.where(F.col("issued_at") < limit),
     )
+    return then, dated
+
+
+def accrual_restatement(
+    src: CloseSources, cfg: CloseConfig = DEFAULT, cutoff: dt.datetime = DEFAULT_KNOWN_BEFORE
+) -> DataFrame:
+    """Certificates that a rerun of the close would now add to its accruals or remove from them.
+
+    The close is computed twice: from today's data, and from what was known before
+    ``cutoff`` (see ``known_before``).
+    """
+    then, dated = known_before(src, _close_certificates(src, cfg), cutoff)
     accrued_now = accrual_rows(src, cfg, close_only=True).select("cert_id", F.lit("added").alias("change"))
     accrued_then = accrual_rows(then, cfg, close_only=True).select("cert_id", F.lit("removed").alias("change"))
     changes = (
@@ -185,3 +193,97 @@ def accrual_exclusion_reasons(src: CloseSources, cfg: CloseConfig = DEFAULT) ->
         .select("cert_id", F.explode(reasons).alias("reason"), local_amount("amount", "fx_rate").alias("amount_local"))
         .distinct()
     )
+
+
+def _month(ts: Column | str) -> Column:
+    """Months since year 0, so that months can be counted."""
+    return F.year(ts) * 12 + F.month(ts)
+
+
+def _status_by_month(src: CloseSources, cfg: CloseConfig) -> DataFrame:
+    """Per certificate, what its history said at the end of every month in which something was recorded.
+
+    ``events`` holds, for each such month, the latest change recorded in it and whether
+    its status is one of an accrual; ``recorded`` the set of all recorded statuses.
+    History is first reduced to one row per certificate and month.
+    """
+    listed = status_ids(src.statuses, cfg.accrual_statuses).select("status_id", F.lit(True).alias("listed")).distinct()
+    latest = F.max(F.struct("changed_at", "recorded_at", "status_id", F.coalesce("listed", F.lit(False)).alias("listed")))
+    monthly = (
+        src.status_history.join(listed, "status_id", "left")
+        .groupBy("cert_id", _month("recorded_at").alias("month"))
+        .agg(latest.alias("latest"), F.collect_set("status_id").alias("recorded"))
+    )
+    return monthly.groupBy("cert_id").agg(
+        F.collect_list(F.struct("month", "latest")).alias("events"),
+        F.max("month").alias("last_month"),
+        F.array_distinct(F.flatten(F.collect_list("recorded"))).alias("recorded"),
+    )
+
+
+def accrual_development(src: CloseSources, cfg: CloseConfig = DEFAULT) -> DataFrame:
+    """The accruals of every month of the range as they were known at every later month end.
+
+    One pass gives what ``accrual_restatement`` would find for each pair of months. A
+    certificate's invoice, payables document and status each hold from some month on, so
+    its accrual is known in certain months only. Just the months in which that changes are
+    counted, and a running sum over the pairs of months, whose number is fixed, gives the
+    balance.
+    """
+    first, last = (_month(F.lit(f"{p[:4]}-{p[4:]}-01").cast("date")) for p in (cfg.first_period, cfg.last_period))
+    documents = (
+        ap_references(filter_ap_type(src.ap_documents.where("entered_at IS NOT NULL"), cfg.ap_doc_type), "entered_at")
+        .groupBy("ref_key").agg(F.min("entered_at").alias("entered_at"))
+    )
+    invoices = (
+        src.invoices.where("issued_at IS NOT NULL")
+        .select("invoice_id", "issued_at", key("folio").alias("ref_key"))
+        .join(documents, "ref_key")
+        .select("invoice_id", "issued_at", _month(F.greatest("issued_at", "entered_at")).alias("known"))
+    )
+    lookups = accrual_lookups(src, cfg)
+    listed = lookups.statuses.select("status_id", F.lit(True).alias("listed")).distinct()
+    certs = (
+        src.payment_certificates.where((F.col("has_vat") == cfg.vat_flag) & in_periods("created_at", cfg.first_period, cfg.last_period))
+        .select("cert_id", "subcontract_id", "invoice_id", "status_id", "created_at", local_amount("amount", "fx_rate").alias("amount"))
+        .join(invoices, "invoice_id")
+        .where(period_key("created_at") != period_key("issued_at"))
+        .groupBy("cert_id", "subcontract_id", "status_id", _month("created_at").alias("created"), "amount")
+        .agg(F.min("known").alias("known"))
+        .join(lookups.context, "subcontract_id", "left_semi")
+        .join(lookups.cost_centers, "cert_id", "left_semi")
+        .join(listed, "status_id", "left")
+        .join(_status_by_month(src, cfg), "cert_id")
+    )
+    now = F.coalesce("listed", F.lit(False)) & F.array_contains("recorded", F.col("status_id"))
+
+    def accrued(month: Column) -> Column:
+        then = F.array_max(F.transform(F.filter("events", lambda e: e["month"] <= month), lambda e: e["latest"]))["listed"]
+        status = F.when(month >= F.col("last_month"), now).otherwise(F.coalesce(then, F.lit(False)))
+        return (month >= F.col("created")) & (month >= F.col("known")) & status
+
+    months = F.sequence(F.col("created"), last)
+    changed = F.filter(months, lambda m: accrued(m) != accrued(m - 1))
+    moves = certs.select("created", F.coalesce("amount", F.lit(0)).alias("amount"), F.explode(F.transform(changed, lambda m: F.struct(m.alias("month"), accrued(m).alias("enters")))).alias("move"))
+    per_month = moves.groupBy("created", F.col("move.month").alias("month")).agg(
+        F.count_if("move.enters").alias("added"),
+        F.count_if(~F.col("move.enters")).alias("removed"),
+        F.sum(F.when(F.col("move.enters"), F.col("amount")).otherwise(-F.col("amount"))).alias("amount"),
+    )
+    pairs = src.spark.range(1).select(F.explode(F.sequence(first, last)).alias("created"))
+    pairs = pairs.select("created", F.explode(F.sequence("created", last)).alias("month"))
+    so_far = Window.partitionBy("created").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    none = F.lit(0)
+    filled = pairs.join(per_month, ["created", "month"], "left").na.fill(0, ["added", "removed"])
+
+    def period(month: str) -> Column:
+        return F.concat(F.floor((F.col(month) - 1) / 12).cast("string"), F.lpad(((F.col(month) - 1) % 12 + 1).cast("string"), 2, "0"))
+
+    return filled.select(
+        period("created").alias("close_period"),
+        period("month").alias("known_period"),
+        F.sum(F.col("added") - F.col("removed")).over(so_far).alias("certificates"),
+        F.sum(F.coalesce("amount", none)).over(so_far).cast(TOTAL_TYPE).alias("amount_total"),
+        "added",
+        "removed",
+    )

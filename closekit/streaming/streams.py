@@ -22,10 +22,11 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closekit.config import CloseConfig
-from closekit.functions import key, on_or_before, period_key
+from closekit.functions import key, local_amount, on_or_before, period_key
 from closekit.operators import ap_references, distinct_rows, status_ids
 from closekit.plans.accruals import accrual_amounts_from_rows, accrual_lookups, qualifying_rows
 from closekit.plans.retentions import open_subcontracts, retention_projection
@@ -122,6 +123,39 @@ def history_dedup_stream_frame(history: DataFrame) -> DataFrame:
     return distinct_rows(history)
 
 
+def certificate_register_frame(certificates: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Register entries from a stream of certificates and a stream of invoices.
+
+    A certificate gives one entry when it arrives, and one more when both it and its
+    invoice have arrived, whichever comes first and however long the other takes. So the
+    join keeps every certificate with an invoice id, and every invoice, in its state.
+    Certificates without an invoice id never enter the join, where they would share a key.
+    """
+    entry = certificates.select(
+        "cert_id", "invoice_id", period_key("created_at").alias("created_period"), local_amount("amount", "fx_rate").alias("amount_local")
+    )
+    arrived = entry.withColumns({"invoiced": F.lit(False), "invoice_period": F.lit(None).cast("string")})
+    issued = invoices.select("invoice_id", period_key("issued_at").alias("invoice_period"))
+    both = entry.where("invoice_id IS NOT NULL").join(issued, "invoice_id").withColumn("invoiced", F.lit(True))
+    return arrived.unionByName(both)
+
+
+def read_register(spark: SparkSession, sink: str, like: DataFrame) -> DataFrame:
+    """The register as of the last finished batch: one row per certificate, from its latest entry."""
+    entries = read_sink(spark, sink, like)
+    latest = F.max(F.struct("invoiced", "invoice_period", "invoice_id", "created_period", "amount_local")).alias("e")
+    state = (
+        F.when(F.col("e.invoice_id").isNull(), "not invoiced")
+        .when(~F.col("e.invoiced"), "awaiting invoice")
+        .when(F.col("e.invoice_period").isNull(), "undated")
+        .when(F.col("e.invoice_period") == F.col("e.created_period"), "same month")
+        .otherwise("other month")
+    )
+    return entries.groupBy("cert_id").agg(latest).select(
+        "cert_id", "e.invoice_id", "e.created_period", "e.invoice_period", state.alias("state"), "e.amount_local"
+    )
+
+
 def read_sink(spark: SparkSession, sink: str, like: DataFrame) -> DataFrame:
     """The rows committed to a stream's Parquet sink."""
     return spark.read.schema(like.schema).parquet(sink)

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from closekit.config import CloseConfig
+from closekit.config import CloseConfig, previous_period
 from closekit.plans import accruals, ledger, review
 from closekit.schemas import PROVISION_COLUMNS
 from closekit.sources import load_sources
@@ -184,6 +184,35 @@ def test_restatement_lists_what_changed_after_the_close(spark, changes, want):
     assert all(r["amount_local"] == D(200) for r in got)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_development_equals_restating_each_month_end(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    src = load_sources(spark, folder)
+    found = {(r["close_period"], r["known_period"]): r for r in review.accrual_development(src, CFG).collect()}
+    assert len(found) == 351
+    for close, closed, known in (("201911", TS(2020, 1, 1), "201912"), ("201912", TS(2020, 1, 1), "201912"), ("201912", TS(2020, 3, 1), "202002")):
+        cfg = CFG.with_(close_period=close)
+        then, _ = review.known_before(src, src.payment_certificates, closed)
+        certs = accruals.accrual_rows(then, cfg, close_only=True).select("cert_id", (F.col("amount") * F.col("fx_rate")).alias("a")).distinct()
+        count, total = certs.agg(F.count("*"), F.coalesce(F.sum("a"), F.lit(0))).first()
+        assert (found[close, known]["certificates"], found[close, known]["amount_total"]) == (count, total), (close, known)
+    for (close, known), r in found.items():
+        before = found.get((close, previous_period(known)))
+        assert r["certificates"] == (before["certificates"] if before else 0) + r["added"] - r["removed"]
+
+
+def test_development_follows_a_status_that_changes_and_returns(spark):
+    history = [(1, s, TS(2019, 12, 15 + i), TS(2020, m, 5), "usr01") for i, (s, m) in enumerate([(1, 1), (7, 2), (1, 3)])]
+    src = sources(spark, status_history=history + history[:1])
+    found = review.accrual_development(src, CFG.with_(last_period="202004")).where("close_period = '201912'").orderBy("known_period").collect()
+    # Without any known status in December the certificate was not accrued, though it was created then.
+    want = [("201912", 0, 0, 0), ("202001", 1, 1, 0), ("202002", 0, 0, 1), ("202003", 1, 1, 0), ("202004", 1, 0, 0)]
+    assert [(r["known_period"], r["certificates"], r["added"], r["removed"]) for r in found] == want
+    assert [r["amount_total"] for r in found] == [D(0), D(200), D(0), D(200), D(200)]
+
+
 @pytest.mark.parametrize(
     ("changes", "want"),
     [

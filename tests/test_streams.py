@@ -13,14 +13,16 @@ from closekit.plans import accruals, retentions, views
 from closekit.sources import load_sources
 from closekit.streaming import (
     accrual_amounts_stream_frame,
+    certificate_register_frame,
     history_dedup_stream_frame,
     invoice_ap_match_stream_frame,
     open_retentions_stream_frame,
+    read_register,
     read_sink,
     read_stream,
     run_stream,
 )
-from tests.sql_check import as_bag
+from tests.sql_check import as_bag, duckdb_rows, same_rows, sql_text
 
 CFG = CloseConfig()
 
@@ -104,3 +106,27 @@ def test_repeat_arriving_in_a_later_batch_adds_nothing(spark, scratch, small):
     run_stream(result, sink, checkpoint).awaitTermination()
     got = read_sink(spark, sink, result)
     assert got.count() == views.distinct_history(load_sources(spark, small)).count()
+
+
+@pytest.mark.parametrize("late", ["invoices", "payment_certificates"])
+def test_register_follows_both_streams_in_either_order(spark, scratch, small, late):
+    names = ("payment_certificates", "invoices")
+    folders = {n: os.path.join(scratch, n) for n in names}
+    sink, checkpoint = os.path.join(scratch, "sink"), os.path.join(scratch, "checkpoint")
+    paths = {}
+    for n in names:
+        os.makedirs(os.path.join(scratch, "staging", n))
+        paths[n] = split_files(os.path.join(small, f"{n}.parquet"), os.path.join(scratch, "staging", n), parts=3, seed=9)
+        arrive(paths[n][: 0 if n == late else 2], folders[n])
+
+    def go():
+        frame = certificate_register_frame(*[read_stream(spark, folders[n], n, files_per_batch=1) for n in names])
+        run_stream(frame, sink, checkpoint).awaitTermination()
+        return read_register(spark, sink, frame)
+
+    between = {r["state"] for r in go().collect()}
+    assert between == ({"not invoiced", "awaiting invoice"} if late == "invoices" else set())
+    for n in names:
+        arrive([p for p in paths[n] if os.path.exists(p)], folders[n])
+    ok, detail = same_rows(go(), duckdb_rows(small, sql_text("certificate_register_stream")))
+    assert ok, detail
