@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, islice
 
 import pandas as pd
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closekit.llm.columns import unused_name
-from closekit.sources.staging import checkpointed
+from closekit.sources.staging import checkpointed, new_location
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -83,18 +85,33 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(found)]
 
 
+def _words_before(text: str, start: int, near: int) -> list[re.Match]:
+    """The last ``near`` words before ``start``, looked for as far back as needed."""
+    reach = 16 * near
+    while True:
+        low = max(0, start - reach)
+        words = list(_WORD.finditer(text, low, start))
+        # The first word of a view may be cut off, so it counts only at the start of the text.
+        if low == 0 or len(words) > near:
+            return words[-near:]
+        reach *= 4
+
+
 def _contexts(text: str, spans: list[tuple[int, int, str]], near: int) -> Iterator[tuple[int, str, str, int, int]]:
     """For each protected value: its hash and kind, and the words around it with their places."""
-    taken = [(s, e) for s, e, _ in spans]
+    starts = [s for s, _, _ in spans]
+    furthest = list(accumulate((e for _, e, _ in spans), max))
+
+    def protected(word: re.Match) -> bool:
+        before = bisect_left(starts, word.end())
+        return before > 0 and furthest[before - 1] > word.start()
+
     for start, end, kind in spans:
-        # Words longer than this many signs are cut off at the edge of the view.
-        reach = 40 * near
-        before = [m for m in _WORD.finditer(text, max(0, start - reach), start)][-near:]
-        after = [m for _, m in zip(range(near), _WORD.finditer(text, end, end + reach))]
-        words = [m for m in (*before, *after) if not any(s < m.end() and m.start() < e for s, e in taken)]
+        words = [*_words_before(text, start, near), *islice(_WORD.finditer(text, end), near)]
         value = xxhash.xxh64_intdigest(f"{kind}:{text[start:end].lower()}".encode()) - (1 << 63)
         for m in words:
-            yield value, kind, m[0].lower(), m.start(), m.end()
+            if not protected(m):
+                yield value, kind, m[0].lower(), m.start(), m.end()
 
 
 def _scan(near: int):
@@ -181,9 +198,13 @@ def _words_of_different_texts(rows: DataFrame, found: DataFrame) -> DataFrame:
     """``word``, ``of_word``: in how many different texts it stands.
 
     All texts are counted where they lie. Of every repeated one a single row is counted
-    once more, to take its further copies off again.
+    once more, to take its further copies off again. The repeated ones are stored as a
+    table, whose size Spark knows: it broadcasts a small one, so that no text is shuffled.
     """
-    repeated = checkpointed(found.groupBy("copy").agg(F.min("doc").alias("doc"), (1 - F.count("*")).alias("times")).where("times < 0"))
+    stored = new_location(rows.sparkSession, "repeated_texts")
+    repeated = found.groupBy("copy").agg(F.min("doc").alias("doc"), (1 - F.count("*")).alias("times")).where("times < 0")
+    repeated.write.parquet(stored)
+    repeated = rows.sparkSession.read.schema("copy long, doc long, times long").parquet(stored)
     further = rows.select("doc", "text").join(repeated, "doc").dropDuplicates(["doc"]).select("text", "times")
     every = rows.select("text", F.lit(1).cast("long").alias("times"))
     counts = every.mapInArrow(_word_counts, "word string, n long").unionByName(further.mapInArrow(_word_counts, "word string, n long"))
