@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Words that a seed compares (1) and skips (0), so a replaced word can fall into a gap.
-SEEDS = ("11101011", "110010111", "1101100011", "1010011011")
+# Whichever fifth of 10 to 20 words is replaced, one of these seeds fits between them.
+SEEDS = ("101111", "11011001", "1011001001", "1010010101")
+# The start of a short item, which has to stand in a text word for word.
+SHORT_SEED = "11111"
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_SHIFT = 1 << 39
 _WORD_BYTE = np.zeros(256, dtype=bool)
 _WORD_BYTE[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
@@ -24,13 +28,19 @@ _WORD_BYTE[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 class Overlap:
     """When a text holds a passage: ``share`` of ``words`` words in a row stand at the same places.
 
-    An item with fewer words is held as a whole by that share; one with fewer than
-    ``least_words`` is too common a phrase to identify a benchmark and is never held.
+    An item with fewer words is held as a whole by that share, one with fewer than
+    ``whole_below`` only word for word. One with fewer than ``least_words`` is too common
+    a phrase to identify a benchmark and is never held.
     """
 
     words: int = 20
     share: float = 0.8
-    least_words: int = 10
+    whole_below: int = 10
+    least_words: int = 5
+
+    def needed(self, span: int) -> float:
+        """How many of ``span`` words have to be equal."""
+        return span if span < self.whole_below else self.share * span
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -90,8 +100,10 @@ class Passages:
                 self.ids.append(item_id)
                 self.words.append(words)
         self.tables = []
-        for seed in SEEDS:
-            hashes = [_seed_hashes(w, seed) for w in self.words]
+        short = [len(w) < overlap.whole_below for w in self.words]
+        for seed in (*SEEDS, SHORT_SEED):
+            # Short items are looked up by their start alone, the others by every place.
+            hashes = [_seed_hashes(w, seed)[: 1 if is_short else None] if is_short == (seed == SHORT_SEED) else w[:0] for w, is_short in zip(self.words, short)]
             item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
             place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.zeros(0, int)])
             flat = np.concatenate(hashes or [np.zeros(0, np.uint64)])
@@ -114,23 +126,35 @@ class Passages:
             many = np.searchsorted(flat, hashes[at], side="right") - low
             at, low, many = at[many > 0], low[many > 0], many[many > 0]
             hit = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-            pairs.append(np.stack((item[hit], np.repeat(at, many) - place[hit]), axis=1))
-        best: dict[int, tuple[int, int, int, int]] = {}
-        for item, shift in np.unique(np.concatenate(pairs), axis=0).tolist() if pairs else ():
-            wanted = self.words[item]
-            low, high = max(0, shift), min(len(words), shift + len(wanted))
-            same = words[low:high] == wanted[low - shift : high - shift]
-            span = min(self.overlap.words, len(wanted))
-            if len(same) < span:
-                continue
-            sums = np.concatenate(([0], np.cumsum(same)))
-            runs = sums[span:] - sums[:-span]
-            top = int(runs.argmax())
-            if runs[top] >= self.overlap.share * span:
-                row = (self.ids[item], low + top, span, int(runs[top]))
-                if item not in best or row[3] > best[item][3]:
-                    best[item] = row
-        return [best[i] for i in sorted(best)]
+            # Item and shift in one number, so that equal pairs are quickly found.
+            pairs.append(np.unique((item[hit] << 40) + np.repeat(at, many) - place[hit] + _SHIFT))
+        if not pairs:
+            return []
+        found = np.unique(np.concatenate(pairs))
+        items, shifts = found >> 40, (found & ((1 << 40) - 1)) - _SHIFT
+        cuts = np.flatnonzero(np.diff(items, prepend=-1, append=-1))
+        best = (self._best_overlap(words, int(items[low]), shifts[low:high]) for low, high in zip(cuts[:-1], cuts[1:]))
+        return [row for row in best if row]
+
+    def _best_overlap(self, words: np.ndarray, item: int, shifts: np.ndarray) -> tuple[int, int, int, int] | None:
+        """The best overlap of one item, laid over the text at each of the given shifts."""
+        wanted = self.words[item]
+        span = min(self.overlap.words, len(wanted))
+        best = None
+        together = max(1, 1_000_000 // len(wanted))
+        for start in range(0, len(shifts), together):
+            at = shifts[start : start + together, None] + np.arange(len(wanted))
+            inside = (at >= 0) & (at < len(words))
+            same = inside & (words[np.clip(at, 0, len(words) - 1)] == wanted)
+            sums = [np.cumsum(np.pad(x, ((0, 0), (1, 0))), axis=1) for x in (same, inside)]
+            equal, whole = (x[:, span:] - x[:, :-span] for x in sums)
+            equal = np.where(whole == span, equal, -1)
+            top = int(equal.argmax())
+            n_equal = int(equal.flat[top])
+            if n_equal >= self.overlap.needed(span) and (best is None or n_equal > best[3]):
+                row, place = divmod(top, equal.shape[1])
+                best = (self.ids[item], int(at[row, place]), span, n_equal)
+        return best
 
 
 def _blocks(benchmark: DataFrame, overlap: Overlap, block_bytes: int) -> Iterator[Passages]:
