@@ -144,8 +144,11 @@ def accrual_exclusion_reasons(src: CloseSources, cfg: CloseConfig = DEFAULT) ->
     """
     found = F.lit(True)
     statuses = status_ids(src.statuses, cfg.accrual_statuses).select("status_id", found.alias("listed")).distinct()
-    history = src.status_history.select("cert_id", "status_id", found.alias("recorded")).distinct()
-    centers = exclude_cost_centers(src.line_allocations, cfg.excluded_cost_centers)
+    # Only the month's rows of the two largest inputs are made distinct.
+    certs = _close_certificates(src, cfg)
+    month = certs.select("cert_id")
+    history = src.status_history.join(month, "cert_id", "left_semi").select("cert_id", "status_id", found.alias("recorded")).distinct()
+    centers = exclude_cost_centers(src.line_allocations, cfg.excluded_cost_centers).join(month, "cert_id", "left_semi")
     centers = centers.select("cert_id", found.alias("allocated")).distinct()
 
     refs = ap_references(filter_ap_type(src.ap_documents, cfg.ap_doc_type))
@@ -183,10 +186,11 @@ def accrual_exclusion_reasons(src: CloseSources, cfg: CloseConfig = DEFAULT) ->
         "vendor": subcontracted & F.col("has_vendor").isNull(),
     }
     reasons = F.array_compact(F.array(*[F.when(fails, F.lit(reason)) for reason, fails in failed.items()]))
+    # Certificates without an invoice id would all meet under one key, so they bypass that join.
+    with_invoice = certs.where("invoice_id IS NOT NULL").join(invoices, "invoice_id", "left")
+    with_invoice = with_invoice.unionByName(certs.where("invoice_id IS NULL"), allowMissingColumns=True)
     return (
-        _close_certificates(src, cfg)
-        .join(statuses, "status_id", "left")
-        .join(invoices, "invoice_id", "left")
+        with_invoice.join(statuses, "status_id", "left")
         .join(subcontracts, "subcontract_id", "left")
         .join(history, ["cert_id", "status_id"], "left")
         .join(centers, "cert_id", "left")
