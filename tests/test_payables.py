@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from closekit.config import CloseConfig
 from closekit.functions import trimmed
 from closekit.plans import accruals, ledger, payables
-from closekit.sources import SchemaMismatch, load_sources
-from closekit.sources import loader
+from closekit.sources import SchemaMismatch, load_sources, loader
 from tests.linked import TS, certificate, sources
 
 CFG = CloseConfig()

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from closekit.config import CloseConfig
-from closekit.functions import key
+from closekit.functions import key, text_calendar_date
+from closekit.operators import project_report
 from closekit.plans import accruals, retentions
 from closekit.sources import load_sources
 from tests.sql_check import as_bag
@@ -69,3 +70,9 @@ def test_matched_and_unmatched_amounts_make_up_the_close(src):
 def test_ledger_sorted_output_is_in_order(src):
     codes = [r["project_code"] for r in accruals.ledger_accruals(src, CFG).collect()]
     assert codes == sorted(codes, key=lambda c: (c is not None, c or ""))
+
+
+def test_a_projection_renames_in_order_and_text_dates_are_read(spark):
+    rows = spark.createDataFrame([("2019/12/31", 2)], "day string, n int")
+    shown = project_report(rows, {"times": F.col("n") * 2, "on": text_calendar_date("day")})
+    assert shown.columns == ["times", "on"] and tuple(shown.first()) == (4, dt.date(2019, 12, 31))
