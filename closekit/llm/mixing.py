@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from closekit.llm.columns import unused_name
 from closekit.sources.staging import checkpointed
 
-# Parts that the documents of a source are dealt to, so no source sits in one task.
-_PARTS = 1000
+# Parts that the documents of a source and size class are dealt to, so no source sits in one task.
+_PARTS = 100
+# Size classes for each doubling of the size.
+_CLASSES = 8
+# A document is long if it holds more than one part in this many of its source's words.
+_LONG = 100
 # Offsets of the running sum that are tried for each source.
 _OFFSETS = 24
 
@@ -57,10 +61,15 @@ def mix_sources(
 
     A document of a source is expected ``target / source_size`` times. These are summed
     along the source from one offset, and a document is taken once for each whole number
-    that the sum crosses with it. The order is that of a hash. Of a few offsets, the one
-    whose words come nearest to the target is used, since one long document can outweigh
-    a small source. Offsets are hashes too, so reruns agree. Documents without words are
-    taken zero times.
+    that the sum crosses with it. Documents stand in order of size, in classes about a
+    tenth apart, so that all sizes are taken at the same rate; inside a class the order is
+    that of a hash. Of a few offsets, the one whose words come nearest to the target is
+    used. Offsets are hashes too, so reruns agree. Documents without words are taken zero
+    times.
+
+    A document with over a hundredth of its source's words can spoil the target alone. These
+    few are drawn first, and the expected copies of all others make up for what they
+    took too much or too little.
 
     The running sum is made in three steps: counts by source and part; sums over those
     few counts; places inside each part. So a source may hold most of the rows.
@@ -68,35 +77,48 @@ def mix_sources(
     sized = checkpointed(
         docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("mark"))
     )
-    dealt = sized.withColumn("part", F.pmod("mark", F.lit(_PARTS)))
-    totals = checkpointed(dealt.groupBy("source", "part").agg(F.sum((F.col("size") > 0).cast("long")).alias("rows"), F.sum("size").alias("words")))
-    targets = source_targets(totals.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_copies)
-    along = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("source", "part", F.coalesce(F.sum("rows").over(along), F.lit(0)).alias("start"))
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
+    known = _with(sized, targets).withColumn("long", F.col("size") * _LONG > F.col("source_size"))
+    size_class = F.floor(F.log2(F.greatest("size", F.lit(1))) * _CLASSES)
+    part = F.struct("long", (size_class * _PARTS + F.pmod("mark", F.lit(_PARTS))).alias("part"))
+    dealt = known.withColumn("part", part)
+    totals = dealt.groupBy("source", "part").agg(F.sum((F.col("size") > 0).cast("long")).alias("rows"))
+    along = Window.partitionBy("source", "part.long").orderBy("part.part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(F.col("source").alias("of"), F.col("part").alias("of_part"), F.coalesce(F.sum("rows").over(along), F.lit(0)).alias("start"))
     inside = Window.partitionBy("source", "part").orderBy(F.col("size") == 0, "mark", "doc_id")
-    placed = dealt.withColumn("nth", F.row_number().over(inside))
-    same = placed["source"].eqNullSafe(starts["source"]) & (placed["part"] == starts["part"])
-    placed = placed.join(starts, same).select(placed["doc_id"], placed["source"], "size", (F.col("start") + F.col("nth")).alias("place"))
-    rated = checkpointed(
-        placed.join(targets, placed["source"].eqNullSafe(targets["source"])).select(
-            "doc_id", placed["source"], "size", "source_size", "target", "place"
-        )
+    placed = checkpointed(
+        dealt.withColumn("nth", F.row_number().over(inside))
+        .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
+        .select("doc_id", "source", "size", "source_size", "target", "long", (F.col("start") + F.col("nth")).alias("place"))
     )
-    rate = F.col("target") / F.col("source_size")
+    first = _drawn(placed.where("long").withColumn("rate", F.col("target") / F.col("source_size")), seed)
+    taken = first.groupBy("source").agg(F.sum("size").alias("long_size"), F.sum(F.col("size") * F.col("copies")).alias("long_taken"))
+    left = F.col("target") - F.coalesce("long_taken", F.lit(0))
+    rate = left / F.nullif(F.col("source_size") - F.coalesce("long_size", F.lit(0)), F.lit(0))
+    others = _with(placed.where("NOT long"), taken).withColumn("rate", F.greatest(F.least(rate, F.lit(float(most_copies))), F.lit(0.0)))
+    return first.unionByName(_drawn(others, seed + _OFFSETS))
+
+
+def _with(rows: DataFrame, by_source: DataFrame) -> DataFrame:
+    """Add what is known of each row's source, where anything is."""
+    return rows.join(by_source.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+
+
+def _drawn(placed: DataFrame, seed: int) -> DataFrame:
+    """Draw each row about ``rate`` times by its ``place``, from the offset that suits its source best."""
 
     def crossed(offset: Column) -> Column:
-        steps = F.floor(F.col("place") * rate + offset) - F.floor((F.col("place") - 1) * rate + offset)
+        steps = F.floor(F.col("place") * F.col("rate") + offset) - F.floor((F.col("place") - 1) * F.col("rate") + offset)
         return F.when(F.col("size") > 0, steps).otherwise(0).cast("long")
 
     offsets = [F.pmod(F.xxhash64("source", F.lit(seed + i)), F.lit(1_000_003)) / 1_000_003 for i in range(_OFFSETS)]
-    tried = rated.groupBy("source").agg(
-        *(F.sum(F.col("size") * crossed(o)).alias(f"words{i}") for i, o in enumerate(offsets)), F.max("target").alias("wanted")
+    tried = placed.groupBy("source").agg(
+        *(F.sum(F.col("size") * crossed(o)).alias(f"words{i}") for i, o in enumerate(offsets)),
+        F.sum(F.col("size") * F.col("rate")).alias("wanted"),
     )
     miss = [F.struct(F.abs(F.col(f"words{i}") - F.col("wanted")).alias("miss"), o.alias("offset")) for i, o in enumerate(offsets)]
-    chosen = tried.select(F.col("source").alias("of"), F.array_min(F.array(*miss))["offset"].alias("offset"))
-    return rated.join(chosen, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target", crossed(F.col("offset")).alias("copies")
-    )
+    chosen = tried.select("source", F.array_min(F.array(*miss))["offset"].alias("offset"))
+    return _with(placed, chosen).select("doc_id", "source", "size", "source_size", "target", crossed(F.col("offset")).alias("copies"))
 
 
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: float = 3.0, seed: int = 11) -> DataFrame:
