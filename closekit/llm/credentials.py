@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,9 @@ _ALPHABETS = (
     ("", string.ascii_letters + string.digits),
 )
 
+# A change between small letters, capitals and digits, but for the capital that begins a word.
+_CHANGE = "[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
+
 
 def _matches(text: Column, kind: str) -> Column:
     """Every match of a kind, with the length of the text before it since the match before."""
@@ -51,29 +55,85 @@ def _spans(found: DataFrame) -> DataFrame:
     return each.withColumn("end", end).select("doc", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value")
 
 
-def _looks_random(value: Column, limit: float) -> Column:
-    """True if no test rejects that ``value`` was drawn evenly from the alphabet of its encoding.
+def _ordinary_signs(docs: DataFrame) -> DataFrame:
+    """How the signs of each encoding are spread in ordinary writing, counted over all texts.
 
-    The encoding is the smallest of ``_ALPHABETS`` that holds the value: hexadecimal,
-    letters, base 32 and base 36 in either case, or base 64. The tests ask whether its signs are equally frequent (chi squared), change
-    sides of the alphabet's middle as often as expected (runs), and follow each other
-    without correlation. ``limit`` is in standard deviations.
+    One row per encoding: its ``signs``, the ``rare`` ones that texts use less than an even
+    spread would, their ``rare_share``, and the ``mean`` and ``square`` mean of the signs' places.
     """
-    plain = F.regexp_replace(value, "[+/_-]", "")
-    alphabet = F.coalesce(*(F.when(plain.rlike(pattern), F.lit(signs)) for pattern, signs in _ALPHABETS))
-    signs = F.split(plain, "")
-    n, size = F.length(plain).cast("double"), F.length(alphabet).cast("double")
-    # The signs of ``value`` as numbers from -0.5 to 0.5.
-    places = F.transform(signs, lambda c: F.instr(alphabet, c) / size - F.lit(0.5) - F.lit(0.5) / size)
+    text = F.coalesce("text", F.lit(""))
+    in_text = F.transform(
+        F.array(*map(F.lit, string.ascii_letters + string.digits)),
+        lambda c: F.struct(c.alias("sign"), (F.octet_length(text) - F.octet_length(F.replace(text, c, F.lit("")))).alias("times")),
+    )
+    totals = docs.select(F.explode(in_text).alias("s")).groupBy("s.sign").agg(F.sum("s.times").alias("times"))
+    encodings = F.array(*(F.struct(F.lit(i).alias("encoding"), F.lit(signs).alias("signs")) for i, (_, signs) in enumerate(_ALPHABETS)))
+    each = totals.select("sign", "times", F.explode(encodings).alias("e")).select("sign", "times", "e.*").where("instr(signs, sign) > 0")
+    share = (F.col("times") + 1) / F.sum(F.col("times") + 1).over(Window.partitionBy("encoding"))
+    rare = F.col("share") <= 1 / F.length("signs")
+    place = _place(F.col("signs"), F.col("sign"))
+    return each.withColumn("share", share).groupBy("encoding", "signs").agg(
+        F.array_join(F.collect_list(F.when(rare, F.col("sign"))), "").alias("rare"),
+        F.sum(F.when(rare, F.col("share")).otherwise(0.0)).alias("rare_share"),
+        F.sum(F.col("share") * place).alias("mean"),
+        F.sum(F.col("share") * place * place).alias("square"),
+    )
+
+
+def _place(signs: Column, sign: Column) -> Column:
+    """The place of a sign in its alphabet, from -0.5 to 0.5."""
+    return (F.instr(signs, sign) - F.lit(0.5)) / F.length(signs) - F.lit(0.5)
+
+
+def _excess(seen: Column, n: Column, usual: Column) -> Column:
+    """Minus the logarithm of a bound on the chance that ``seen`` of ``n`` exceed the ``usual`` share so far."""
+    share = seen / n
+    other = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    return F.when(share > usual, n * (share * F.log(share / usual) + other)).otherwise(0.0)
+
+
+def _tested(runs: DataFrame, ordinary: DataFrame, changes: DataFrame) -> DataFrame:
+    """Three tests of every run's signs, each against two assumptions.
+
+    The encoding is the smallest of ``_ALPHABETS`` that holds the run: hexadecimal,
+    letters, base 32 and base 36 in either case, or base 64. The tests look at how evenly
+    its signs are used (chi squared), how often they change sides or kind (runs), and how
+    they follow each other (serial correlation).
+
+    ``drawn`` is the largest deviation, in standard deviations, from signs drawn evenly.
+    ``evidence`` is minus the logarithm of the chance of such a run in ordinary writing:
+    the smallest of the three chances times three, which holds however the tests depend
+    on each other. Capitals that begin a word are left out there, since names made of
+    several words are ordinary. ``n`` counts the signs.
+    """
+    plain = F.regexp_replace("value", "[+/_-]", "")
+    encoding = F.coalesce(*(F.when(F.col("plain").rlike(pattern), F.lit(i)) for i, (pattern, _) in enumerate(_ALPHABETS)))
+    coded = runs.withColumn("plain", plain).where(F.length("plain") >= 16).withColumn("encoding", encoding)
+    body = F.regexp_replace("plain", "[A-Z](?=[a-z])", "")
+    known = coded.withColumn("body", body).join(F.broadcast(ordinary), "encoding").join(F.broadcast(changes))
+    n, size = F.length("plain").cast("double"), F.length("signs").cast("double")
+    signs = F.split("plain", "")
     add = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
-    counts = F.transform(F.array_distinct(signs), lambda c: F.pow(n - F.length(F.replace(plain, c, F.lit(""))), F.lit(2.0)))
-    chi = add(counts) * size / n - n
-    even = (chi - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
-    steps = F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places)), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-    turns = add(F.transform(steps, lambda s: F.when((s["a"] > 0) != (s["b"] > 0), 1.0).otherwise(0.0)))
-    runs = (turns - (n - 1) / 2) / F.sqrt((n - 1) / 4)
-    serial = add(F.transform(steps, lambda s: s["a"] * s["b"])) * 12 / F.sqrt(n - 1)
-    return (n >= 16) & (even < limit) & (F.abs(runs) < limit) & (F.abs(serial) < limit)
+
+    def steps(signs: Column) -> Column:
+        places = F.transform(signs, lambda c: _place(F.col("signs"), c))
+        pair = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+        return F.zip_with(F.slice(places, 1, F.size(places) - 1), F.slice(places, 2, F.size(places)), pair)
+
+    counts = F.transform(F.array_distinct(signs), lambda c: F.pow(n - F.length(F.replace("plain", c, F.lit(""))), F.lit(2.0)))
+    even = (add(counts) * size / n - n - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n)
+    sides = add(F.transform(steps(signs), lambda s: F.when((s["a"] > 0) != (s["b"] > 0), 1.0).otherwise(0.0)))
+    serial = add(F.transform(steps(signs), lambda s: s["a"] * s["b"])) * 12 / F.sqrt(n - 1)
+    drawn = F.greatest(even, F.abs(sides - (n - 1) / 2) / F.sqrt((n - 1) / 4), F.abs(serial))
+
+    m = F.length("body").cast("double")
+    rare = m - F.length(F.expr("translate(body, rare, '')"))
+    follow = add(F.transform(steps(F.split("body", "")), lambda s: s["a"] * s["b"])) / (m - 1)
+    middle = F.pow("mean", F.lit(2.0))
+    spread = F.pow("square", F.lit(2.0)) - middle * middle + 2 * middle * (F.col("square") - middle)
+    correlated = F.when(follow < middle, F.pow(middle - follow, F.lit(2.0)) * (m - 1) / (2 * spread)).otherwise(0.0)
+    evidence = F.greatest(_excess(rare, m, F.col("rare_share")), _excess(F.regexp_count("body", F.lit(_CHANGE)), m, F.col("usual")), correlated)
+    return known.select(*runs.columns, n.alias("n"), drawn.alias("drawn"), (evidence - math.log(3)).alias("evidence"))
 
 
 def credentials(docs: DataFrame, false_share: float = 0.01, limit: float = 3.0) -> DataFrame:
@@ -84,16 +144,16 @@ def credentials(docs: DataFrame, false_share: float = 0.01, limit: float = 3.0)
     order of start and then of ``KINDS``, where ``kind`` is the place in ``KINDS``. NULL
     and empty texts have none.
 
-    ``assign``, ``access`` and ``hex`` go by form. Of all other unbroken runs of 20 signs
-    or more, those are ``random`` that pass the tests of ``_looks_random`` and are no
-    ordinary words. Ordinary text seldom changes between small letters, capitals and
-    digits. How often is counted over all texts, and gives each run the probability of
-    having so many changes by chance. Among runs of about one length, at most
-    ``false_share`` of those reported are expected to be ordinary words.
+    ``assign``, ``access`` and ``hex`` go by form. All other unbroken runs of 20 signs or
+    more go through the tests of ``_tested``. A run is ``random`` if no test is more than
+    ``limit`` standard deviations from signs drawn evenly and the tests together tell it
+    from ordinary writing, whose habits are counted over all texts. Long runs give the
+    tests more to go by than short ones, so each band of lengths has its own threshold:
+    among those reported, at most ``false_share`` are expected to be ordinary writing.
     """
     text = F.coalesce("text", F.lit(""))
     empty = F.array().cast("array<struct<nth:int,kind:int,gap:int,value:string>>")
-    changes = F.regexp_count(text, F.lit("[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"))
+    changes = F.regexp_count(text, F.lit(_CHANGE))
     found = checkpointed(
         docs.select(
             "doc_id",
@@ -109,7 +169,7 @@ def credentials(docs: DataFrame, false_share: float = 0.01, limit: float = 3.0)
         .when(F.col("kind") == 1, F.length("value") >= 20)
         .otherwise(True)
     )
-    both = form.unionByName(_random_runs(spans.where("kind = 3"), found, false_share, limit))
+    both = form.unionByName(_random_runs(spans.where("kind = 3"), docs, found, false_share, limit))
     by_doc = both.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
     # A random run that a form has found already is no second credential.
     own = F.filter(
@@ -120,23 +180,16 @@ def credentials(docs: DataFrame, false_share: float = 0.01, limit: float = 3.0)
     return found.select("doc_id", "doc").join(by_doc, "doc", "left").select("doc_id", F.coalesce(own, none).alias("spans"))
 
 
-def _random_runs(runs: DataFrame, found: DataFrame, false_share: float, limit: float) -> DataFrame:
-    """The runs that look random and are no ordinary words, by false-discovery control per length."""
-    usual = found.agg(((F.sum("changes") + 1) / (F.sum("length") + 2)).alias("usual"))
-    n = F.length("value") - 1
-    turns = F.regexp_count("value", F.lit("[a-z](?=[A-Z0-9])|[A-Z](?=[a-z0-9])|[0-9](?=[A-Za-z])"))
-    measured = runs.withColumn("n", n).withColumn("turns", turns)
-    # One row per length and number of changes, however many runs there are.
-    kinds = measured.groupBy("n", "turns").agg(F.count("*").alias("runs")).join(F.broadcast(usual))
-    share = F.col("turns") / F.col("n")
-    bits = F.when(share <= F.col("usual"), 0.0).otherwise(
-        share * F.log(share / F.col("usual"))
-        + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - F.col("usual")))).otherwise(0.0)
-    )
-    scored = kinds.withColumn("chance", F.exp(-F.col("n") * bits)).withColumn("band", F.floor(F.log2(F.col("n"))))
-    upto = Window.partitionBy("band").orderBy("chance")
+def _random_runs(runs: DataFrame, docs: DataFrame, found: DataFrame, false_share: float, limit: float) -> DataFrame:
+    """The runs that look random and are no ordinary writing, by false-discovery control per length."""
+    changes = found.agg(((F.sum("changes") + 1) / (F.sum("length") + 2)).alias("usual"))
+    tested = checkpointed(_tested(runs, _ordinary_signs(docs), changes))
+    # Evidence in steps, so that the table to be ranked stays small however many runs there are.
+    step = F.least(F.floor(F.col("evidence") * 4) / 4, F.lit(700.0))
+    graded = tested.withColumn("step", step).withColumn("band", F.floor(F.log2("n")))
+    steps = graded.groupBy("band", "step").agg(F.count("*").alias("runs"))
     every = Window.partitionBy("band")
-    ranked = scored.withColumn("fine", F.col("chance") <= false_share * F.sum("runs").over(upto) / F.sum("runs").over(every))
-    level = F.max(F.when(F.col("fine"), F.col("chance"))).over(every)
-    chosen = ranked.withColumn("level", level).where("chance <= level").select("n", "turns")
-    return measured.join(chosen, ["n", "turns"]).where(_looks_random(F.col("value"), limit)).select(runs.columns)
+    as_strong = F.sum("runs").over(every.orderBy(F.desc("step")))
+    ranked = steps.withColumn("fine", F.exp(-F.col("step")) <= false_share * as_strong / F.sum("runs").over(every))
+    least = ranked.where("fine").groupBy("band").agg(F.min("step").alias("least"))
+    return graded.join(F.broadcast(least), "band").where((F.col("step") >= F.col("least")) & (F.col("drawn") < limit)).select(runs.columns)
