@@ -61,14 +61,13 @@ def _ordinary_signs(docs: DataFrame) -> DataFrame:
     One row per encoding: its ``signs``, the ``rare`` ones that texts use less than an even
     spread would, their ``rare_share``, and the ``mean`` and ``square`` mean of the signs' places.
     """
-    text = F.coalesce("text", F.lit(""))
-    in_text = F.transform(
-        F.array(*map(F.lit, string.ascii_letters + string.digits)),
-        lambda c: F.struct(c.alias("sign"), (F.octet_length(text) - F.octet_length(F.replace(text, c, F.lit("")))).alias("times")),
-    )
-    totals = docs.select(F.explode(in_text).alias("s")).groupBy("s.sign").agg(F.sum("s.times").alias("times"))
+    # Pieces of bounded length, so that a very long text is never held as one array of signs.
+    pieces = docs.where("text IS NOT NULL").select(F.explode(F.regexp_extract_all("text", F.lit("(?s).{1,1000}"), 0)).alias("piece"))
+    totals = pieces.select(F.explode(F.split("piece", "")).alias("sign")).groupBy("sign").agg(F.count("*").alias("times"))
+    known = totals.where("sign RLIKE '[A-Za-z0-9]'").agg(F.map_from_entries(F.collect_list(F.struct("sign", "times"))).alias("known"))
     encodings = F.array(*(F.struct(F.lit(i).alias("encoding"), F.lit(signs).alias("signs")) for i, (_, signs) in enumerate(_ALPHABETS)))
-    each = totals.select("sign", "times", F.explode(encodings).alias("e")).select("sign", "times", "e.*").where("instr(signs, sign) > 0")
+    each = known.select("known", F.explode(encodings).alias("e")).select("known", "e.*", F.explode(F.split("e.signs", "")).alias("sign"))
+    each = each.withColumn("times", F.coalesce(F.try_element_at("known", F.col("sign")), F.lit(0)))
     share = (F.col("times") + 1) / F.sum(F.col("times") + 1).over(Window.partitionBy("encoding"))
     rare = F.col("share") <= 1 / F.length("signs")
     place = _place(F.col("signs"), F.col("sign"))
