@@ -161,17 +161,29 @@ def _whole(total: Column) -> Column:
     return F.round(total, 0).cast(PROVISION_TYPE)
 
 
-def with_provisions(src: CloseSources, cfg: CloseConfig, ledger: DataFrame, first: str, last: str) -> DataFrame:
-    """Ledger rows posted from period ``first`` to ``last`` with their three provisions.
+@dataclass(frozen=True)
+class Provisions:
+    """The figures that ledger rows are filled with, one row per ledger key in key form.
 
-    ``ledger`` may carry any further columns; provision columns it has already
-    are replaced. Every figure is first totalled per ledger key in key form, so
-    a row meets at most one figure per column and none is multiplied. The cost
-    and certificate figures come from one pass over the certificates.
+    ``accrued``: the cost and certificate figures per company, project, cost item and
+    posting period; ``retained``: the open retentions per company, project and period.
+    """
+
+    accrued: DataFrame
+    retained: DataFrame
+
+    def held(self) -> Provisions:
+        """The figures computed once, for several postings."""
+        return Provisions(checkpointed(self.accrued), checkpointed(self.retained))
+
+
+def provisions_between(src: CloseSources, cfg: CloseConfig, first: str, last: str) -> Provisions:
+    """The figures of ledger rows posted from period ``first`` to ``last``.
+
+    The cost and certificate figures come from one pass over the certificates.
     """
-    by_item = ["_company", "_project", "_item", "_posted"]
     amount = ["company_id", "project_code", "cost_item", "period", "amount_local"]
-    figures = (
+    accrued = (
         cost_parts(src, accrual_rows(src, cfg).where(in_periods("created_at", first, last)))
         .groupBy(*amount)  # Equal amounts of different certificates count once.
         .agg(F.sum("cost").alias("cost"))
@@ -189,6 +201,16 @@ def with_provisions(src: CloseSources, cfg: CloseConfig, ledger: DataFrame, firs
         .groupBy(key("company_id").alias("_company"), key("project_code").alias("_project"), F.col("period").alias("_period"))
         .agg(_whole(F.sum(balance)).alias("_retentions"))
     )
+    return Provisions(accrued, retained)
+
+
+def with_provisions(ledger: DataFrame, figures: Provisions) -> DataFrame:
+    """Ledger rows with their three provisions.
+
+    ``ledger`` may carry any further columns; provision columns it has already
+    are replaced. Every figure is totalled per ledger key, so a row meets at most
+    one figure per column and none is multiplied.
+    """
     provisions = {c.lower() for c in PROVISION_COLUMNS}
     keyed = ledger.select(
         F.struct(*[c for c in ledger.columns if c.lower() not in provisions]).alias("_row"),
@@ -200,8 +222,8 @@ def with_provisions(src: CloseSources, cfg: CloseConfig, ledger: DataFrame, firs
     )
     none = F.lit(0).cast(PROVISION_TYPE)
     return (
-        keyed.join(figures, by_item, "left")
-        .join(retained, ["_company", "_project", "_period"], "left")
+        keyed.join(figures.accrued, ["_company", "_project", "_item", "_posted"], "left")
+        .join(figures.retained, ["_company", "_project", "_period"], "left")
         .select(
             "_row.*",
             F.col("_cost").alias("cost_provision"),
@@ -216,7 +238,7 @@ def fill_ledger_provisions(src: CloseSources, cfg: CloseConfig = DEFAULT) -> Dat
     stored = src.stored("provision_ledger")
     _check_new(stored.columns)
     period = cfg.close_period
-    return with_provisions(src, cfg, stored.where(F.col("posting_period") == F.lit(period)), period, period)
+    return with_provisions(stored.where(F.col("posting_period") == F.lit(period)), provisions_between(src, cfg, period, period))
 
 
 @dataclass(frozen=True)
@@ -313,12 +335,11 @@ def publish_ledger(spark: SparkSession, location: str, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def _post(src: CloseSources, location: str, cfg: CloseConfig) -> None:
-    """Write the close period's provisions beside the stored ledger's present ones."""
-    spark, period = src.spark, cfg.close_period
+def _post(spark: SparkSession, location: str, period: str, figures: Provisions) -> None:
+    """Write the provisions of one close period beside the stored ledger's present ones."""
     loads = len(_loads(spark, location))
     ledger = read_ledger(spark, location)
-    filled = with_provisions(src, cfg, ledger.where(F.col("posting_period") == F.lit(period)), period, period)
+    filled = with_provisions(ledger.where(F.col("posting_period") == F.lit(period)), figures)
     before = _postings(spark, location).get(period)
     name = f"{period}-{before.number + 1 if before else 1:08d}-{loads:08d}-{uuid.uuid4().hex}"
     filled.select(*ledger.columns).write.parquet(os.path.join(location, "posted", name))
@@ -334,7 +355,8 @@ def post_ledger_provisions(src: CloseSources, location: str, cfg: CloseConfig =
     ledger. Run one posting at a time.
     """
     add_ledger_rows(src.stored("provision_ledger"), location)
-    _post(src, location, cfg)
+    period = cfg.close_period
+    _post(src.spark, location, period, provisions_between(src, cfg, period, period))
     return publish_ledger(src.spark, location, table) if table else read_ledger(src.spark, location)
 
 
@@ -346,12 +368,16 @@ def publish_monthly_closes(
     Each close first adds the ledger rows posted up to its month, as they would have been
     there at the time, and is published when it is complete. Rows of later months are
     added at the end. Run again, or after a stop at any step, it leaves the same ledger.
+    The figures of all closes come from one pass over the sources.
     """
+    for period in closes:
+        check_period(period)
     rows = src.stored("provision_ledger")
+    figures = provisions_between(src, cfg, min(closes), max(closes)).held() if closes else None
     for period in closes:
         add_ledger_rows(rows, location, through=period)
         if _loads(src.spark, location):
-            _post(src, location, cfg.with_(close_period=period))
+            _post(src.spark, location, period, figures)
             publish_ledger(src.spark, location, table)
     add_ledger_rows(rows, location)
     return publish_ledger(src.spark, location, table)
@@ -367,7 +393,7 @@ def provision_variance(src: CloseSources, cfg: CloseConfig = DEFAULT) -> DataFra
     """
     before, now = previous_period(cfg.close_period), cfg.close_period
     ledger = src.provision_ledger
-    both = checkpointed(with_provisions(src, cfg, ledger.where(F.col("posting_period").isin(before, now)), before, now))
+    both = checkpointed(with_provisions(ledger.where(F.col("posting_period").isin(before, now)), provisions_between(src, cfg, before, now)))
     keys = {"_company": key("company_id"), "_project": key("project_code"), "_item": key("cost_item")}
     previous = (
         both.where(F.col("posting_period") == F.lit(before))

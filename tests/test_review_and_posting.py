@@ -122,6 +122,16 @@ def test_closes_posted_in_turn_equal_single_postings(spark, data_dir, scratch):
     assert found.where(~F.col("posting_period").isin(*closes) & F.col("certificate_provision").isNotNull()).isEmpty()
 
 
+def test_closes_take_their_figures_from_one_pass(spark, scratch, monkeypatch):
+    passes, accrual_rows = [], ledger.accrual_rows
+    monkeypatch.setattr(ledger, "accrual_rows", lambda *args: passes.append(args) or accrual_rows(*args))
+    src = sources(spark, provision_ledger=[BASE_LEDGER, ledger_row(posting_period="202001", period="202001")])
+    found = ledger.publish_monthly_closes(src, scratch, "one_pass_of_test", ("201912", "202001"), CFG)
+    assert provisions(found, "201912") == [(D(200), D(200), D(18))]
+    assert provisions(found, "202001") == [(None, D(0), D(0))]
+    assert len(passes) == 1
+
+
 def test_variance_compares_with_budget_and_the_month_before(spark):
     november = certificate(cert_id=2, amount=D("30.00"), created_at=TS(2019, 11, 5))
     src = sources(
